@@ -1,0 +1,287 @@
+"""Plain SQL statements of what the batch queries compute.
+
+Each constant states one query's result in standard SQL over the collection
+tables registered as views under their own names. The tests run them on an
+embedded SQL engine (DuckDB) to check the Spark plans, which are written very
+differently (bucketed windows instead of ``ASOF`` joins, binned ranks instead
+of ``quantile_cont``). Only queries whose result is fully determined appear.
+"""
+
+FORECAST_ERRORS_SQL = """
+WITH readings AS (
+    SELECT station, ts, level FROM stored_levels
+    WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+),
+bounds AS (
+    SELECT station, max(ts) AS last_ts FROM stored_levels
+    WHERE station IS NOT NULL AND ts IS NOT NULL GROUP BY station
+),
+fc AS (
+    SELECT m.station, f.valid_ts, f.issued_ts, f.level AS forecast
+    FROM stored_forecasts f
+    JOIN station_map m ON f.place = m.place
+    JOIN bounds b ON b.station = m.station
+    WHERE f.valid_ts IS NOT NULL AND f.valid_ts <= b.last_ts
+),
+prev_side AS (
+    SELECT fc.*, p.ts AS p_ts, p.level AS p_v
+    FROM fc ASOF LEFT JOIN readings p ON fc.station = p.station AND fc.valid_ts >= p.ts
+),
+both_sides AS (
+    SELECT ps.*, n.ts AS n_ts, n.level AS n_v
+    FROM prev_side ps ASOF LEFT JOIN readings n ON ps.station = n.station AND ps.valid_ts < n.ts
+),
+aligned AS (
+    SELECT station, valid_ts, issued_ts, forecast,
+        CASE
+            WHEN p_ts = valid_ts THEN p_v
+            WHEN p_ts IS NULL THEN n_v
+            WHEN n_ts IS NULL THEN p_v
+            ELSE p_v + (n_v - p_v) * (epoch_us(valid_ts) - epoch_us(p_ts))
+                 / CAST(epoch_us(n_ts) - epoch_us(p_ts) AS DOUBLE)
+        END AS observed
+    FROM both_sides
+),
+scored AS (
+    SELECT *, (epoch_us(valid_ts) - epoch_us(issued_ts)) / 3600000000.0 AS lead_hours
+    FROM aligned WHERE forecast IS NOT NULL AND observed IS NOT NULL
+),
+first_issue AS (
+    SELECT station, valid_ts, forecast, min(issued_ts) AS issued_ts,
+        any_value(observed) AS observed
+    FROM scored WHERE lead_hours >= 0
+    GROUP BY station, valid_ts, forecast
+)
+SELECT station, valid_ts, forecast, issued_ts, observed,
+    (epoch_us(valid_ts) - epoch_us(issued_ts)) / 3600000000.0 AS lead_hours,
+    abs(observed - forecast) AS abs_error,
+    CASE WHEN observed = 0 THEN NULL ELSE 100.0 * (observed - forecast) / observed END AS rel_error_pct
+FROM first_issue
+"""
+
+INTERPOLATE_OBSERVED_SQL = FORECAST_ERRORS_SQL.split("scored AS (")[0].rstrip().rstrip(",") + """
+SELECT station, valid_ts, issued_ts, forecast, observed FROM aligned WHERE observed IS NOT NULL
+"""
+
+
+def _over_errors(select: str) -> str:
+    return f"WITH fe AS ({FORECAST_ERRORS_SQL}) {select}"
+
+
+FORECAST_SCORECARD_SQL = _over_errors("""
+SELECT station, count(*) AS n,
+    sqrt(avg((forecast - observed) * (forecast - observed))) AS rmse,
+    100.0 * avg(CASE WHEN abs_error > 0.20 THEN 1.0 ELSE 0.0 END) AS pct_over,
+    quantile_cont(abs_error, 0.97) AS p97
+FROM fe GROUP BY station
+""")
+
+STATION_BIAS_SQL = _over_errors("""
+SELECT station, count(*) AS n, avg(observed - forecast) AS bias,
+    avg(CASE WHEN forecast < observed THEN 1.0 ELSE 0.0 END) AS share_under,
+    avg(CASE WHEN forecast > observed THEN 1.0 ELSE 0.0 END) AS share_over
+FROM fe GROUP BY station
+""")
+
+SCORECARD_BY_LEAD_DAY_SQL = _over_errors("""
+SELECT station, CAST(floor(lead_hours / 24) AS INTEGER) AS lead_day, count(*) AS n,
+    sqrt(avg((forecast - observed) * (forecast - observed))) AS rmse,
+    100.0 * avg(CASE WHEN abs_error > 0.20 THEN 1.0 ELSE 0.0 END) AS pct_over,
+    quantile_cont(abs_error, 0.97) AS p97,
+    avg(observed - forecast) AS bias
+FROM fe GROUP BY station, CAST(floor(lead_hours / 24) AS INTEGER)
+""")
+
+SCORECARD_BY_MONTH_SQL = _over_errors("""
+SELECT station, CAST(date_trunc('month', valid_ts) AS DATE) AS month, count(*) AS n,
+    sqrt(avg((forecast - observed) * (forecast - observed))) AS rmse,
+    100.0 * avg(CASE WHEN abs_error > 0.20 THEN 1.0 ELSE 0.0 END) AS pct_over,
+    quantile_cont(abs_error, 0.97) AS p97,
+    avg(observed - forecast) AS bias
+FROM fe GROUP BY station, CAST(date_trunc('month', valid_ts) AS DATE)
+""")
+
+SCORECARD_REPORT_SQL = _over_errors("""
+SELECT station, count(*) AS n,
+    CAST(round(CAST(sqrt(avg((forecast - observed) * (forecast - observed))) AS DECIMAL(38, 18)), 3) AS VARCHAR) AS rmse_text,
+    CAST(round(CAST(100.0 * avg(CASE WHEN abs_error > 0.20 THEN 1.0 ELSE 0.0 END) AS DECIMAL(38, 18)), 2) AS VARCHAR) AS pct_over_text,
+    CAST(round(CAST(quantile_cont(abs_error, 0.97) AS DECIMAL(38, 18)), 3) AS VARCHAR) AS p97_text
+FROM fe GROUP BY station
+""")
+
+CLIP_FORECASTS_TO_OBSERVED_SQL = """
+WITH bounds AS (
+    SELECT station, max(ts) AS last_ts FROM stored_levels
+    WHERE station IS NOT NULL AND ts IS NOT NULL GROUP BY station
+)
+SELECT m.station, f.place, f.state, f.level, f.valid_ts, f.issued_ts
+FROM stored_forecasts f
+JOIN station_map m ON f.place = m.place
+JOIN bounds b ON b.station = m.station
+WHERE f.valid_ts IS NOT NULL AND f.valid_ts <= b.last_ts
+"""
+
+MERGED_TIMELINE_SQL = """
+WITH bounds AS (
+    SELECT station, max(ts) AS last_ts FROM stored_levels
+    WHERE station IS NOT NULL AND ts IS NOT NULL GROUP BY station
+),
+fc AS (
+    SELECT m.station, f.valid_ts AS ts, f.level AS forecast, f.issued_ts
+    FROM stored_forecasts f
+    JOIN station_map m ON f.place = m.place
+    JOIN bounds b ON b.station = m.station
+    WHERE f.valid_ts IS NOT NULL AND f.valid_ts <= b.last_ts
+),
+obs AS (
+    SELECT station, ts, level AS observed FROM stored_levels
+    WHERE ts IS NOT NULL AND station IN (SELECT station FROM station_map)
+)
+SELECT coalesce(fc.station, obs.station) AS station, coalesce(fc.ts, obs.ts) AS ts,
+    fc.forecast, fc.issued_ts, obs.observed
+FROM fc FULL OUTER JOIN obs ON fc.station = obs.station AND fc.ts = obs.ts
+"""
+
+FORECAST_LEAD_TIMES_SQL = """
+SELECT place, valid_ts, issued_ts, level,
+    (epoch_us(valid_ts) - epoch_us(issued_ts)) / 3600000000.0 AS lead_hours
+FROM stored_forecasts WHERE valid_ts IS NOT NULL
+"""
+
+STATION_TIME_BOUNDS_SQL = """
+SELECT station, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_readings,
+    count(*) FILTER (WHERE level IS NULL) AS n_null_level
+FROM stored_levels WHERE station IS NOT NULL AND ts IS NOT NULL GROUP BY station
+"""
+
+DAILY_EXTREMES_SQL = """
+SELECT station, CAST(ts AS DATE) AS day, count(*) AS n_readings,
+    min(level) AS min_level, arg_min(ts, (level, ts)) AS min_ts,
+    max(level) AS max_level, arg_min(ts, (-level, ts)) AS max_ts
+FROM stored_levels
+WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+GROUP BY station, CAST(ts AS DATE)
+"""
+
+MONTHLY_LEVEL_STATS_SQL = """
+SELECT station, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n,
+    avg(level) AS mean_level, stddev_samp(level) AS std_level,
+    min(level) AS min_level, max(level) AS max_level
+FROM stored_levels
+WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+GROUP BY station, CAST(date_trunc('month', ts) AS DATE)
+"""
+
+LATEST_LEVELS_SQL = """
+SELECT station, max(ts) AS ts, arg_max(level, ts) AS level, count(*) AS readings
+FROM stored_levels
+WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+GROUP BY station
+"""
+
+FILL_LEVEL_GAPS_SQL = """
+WITH rows_ AS (SELECT station, ts, level FROM stored_levels WHERE ts IS NOT NULL),
+readings AS (SELECT station, ts, level FROM rows_ WHERE level IS NOT NULL),
+prev_side AS (
+    SELECT r.*, p.ts AS p_ts, p.level AS p_v
+    FROM rows_ r ASOF LEFT JOIN readings p
+    ON r.station IS NOT DISTINCT FROM p.station AND r.ts >= p.ts
+),
+both_sides AS (
+    SELECT ps.*, n.ts AS n_ts, n.level AS n_v
+    FROM prev_side ps ASOF LEFT JOIN readings n
+    ON ps.station IS NOT DISTINCT FROM n.station AND ps.ts < n.ts
+)
+SELECT station, ts,
+    coalesce(level, CASE
+        WHEN p_ts = ts THEN p_v
+        WHEN p_ts IS NULL THEN n_v
+        WHEN n_ts IS NULL THEN p_v
+        ELSE p_v + (n_v - p_v) * (epoch_us(ts) - epoch_us(p_ts))
+             / CAST(epoch_us(n_ts) - epoch_us(p_ts) AS DOUBLE)
+    END) AS level_filled,
+    level IS NULL AS was_null
+FROM both_sides
+"""
+
+HOURLY_LEVELS_SQL = """
+WITH readings AS (
+    SELECT station, ts, level FROM stored_levels
+    WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+),
+bounds AS (
+    SELECT station,
+        CASE WHEN date_trunc('hour', min(ts)) = min(ts) THEN min(ts)
+             ELSE date_trunc('hour', min(ts)) + INTERVAL 1 HOUR END AS s,
+        date_trunc('hour', max(ts)) AS e
+    FROM readings GROUP BY station
+),
+grid AS (
+    SELECT station, unnest(generate_series(s, e, INTERVAL 1 HOUR)) AS hour
+    FROM bounds WHERE s <= e
+),
+prev_side AS (
+    SELECT g.*, p.ts AS p_ts, p.level AS p_v
+    FROM grid g ASOF LEFT JOIN readings p ON g.station = p.station AND g.hour >= p.ts
+),
+both_sides AS (
+    SELECT ps.*, n.ts AS n_ts, n.level AS n_v
+    FROM prev_side ps ASOF LEFT JOIN readings n ON ps.station = n.station AND ps.hour < n.ts
+)
+SELECT station, hour,
+    CASE
+        WHEN p_ts = hour THEN p_v
+        WHEN p_ts IS NULL THEN n_v
+        WHEN n_ts IS NULL THEN p_v
+        ELSE p_v + (n_v - p_v) * (epoch_us(hour) - epoch_us(p_ts))
+             / CAST(epoch_us(n_ts) - epoch_us(p_ts) AS DOUBLE)
+    END AS level,
+    coalesce(p_ts = hour, false) AS exact
+FROM both_sides
+"""
+
+_NEIGHBOURS = """
+WITH readings AS (
+    SELECT station, ts, level FROM stored_levels
+    WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+),
+nb AS (
+    SELECT station, ts, level,
+        lag(ts) OVER w AS p_ts, lag(level) OVER w AS p_v,
+        lead(ts) OVER w AS n_ts, lead(level) OVER w AS n_v
+    FROM readings WINDOW w AS (PARTITION BY station ORDER BY ts, level)
+)
+"""
+
+READING_GAPS_SQL = _NEIGHBOURS + """
+SELECT station, ts AS gap_start, n_ts AS gap_end,
+    (epoch_us(n_ts) - epoch_us(ts)) / 3600000000.0 AS gap_hours_len
+FROM nb WHERE n_ts IS NOT NULL AND (epoch_us(n_ts) - epoch_us(ts)) / 3600000000.0 > 2.0
+"""
+
+SPIKE_READINGS_SQL = _NEIGHBOURS + """,
+ex AS (
+    SELECT station, ts, level,
+        p_v + (n_v - p_v) * (epoch_us(ts) - epoch_us(p_ts))
+            / CAST(epoch_us(n_ts) - epoch_us(p_ts) AS DOUBLE) AS expected
+    FROM nb WHERE p_ts IS NOT NULL AND n_ts IS NOT NULL
+)
+SELECT station, ts, level, expected, level - expected AS deviation
+FROM ex WHERE abs(level - expected) > 0.5
+"""
+
+HIGH_WATER_EVENTS_SQL = """
+WITH readings AS (
+    SELECT station, ts, level FROM stored_levels
+    WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+),
+flagged AS (
+    SELECT *, level > 2.0 AS above,
+        row_number() OVER (PARTITION BY station ORDER BY ts, level)
+        - row_number() OVER (PARTITION BY station, level > 2.0 ORDER BY ts, level) AS grp
+    FROM readings
+)
+SELECT station, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings,
+    max(level) AS peak_level, arg_min(ts, (-level, ts)) AS peak_ts
+FROM flagged WHERE above GROUP BY station, grp
+"""
