@@ -285,3 +285,166 @@ SELECT station, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings,
     max(level) AS peak_level, arg_min(ts, (-level, ts)) AS peak_ts
 FROM flagged WHERE above GROUP BY station, grp
 """
+
+DEDUP_FIRST_OBSERVATIONS_SQL = """
+SELECT station, ts, level, seq, capture_hour FROM (
+    SELECT *, row_number() OVER (PARTITION BY station, ts ORDER BY capture_hour, seq) AS rn
+    FROM level_snapshots
+) WHERE rn = 1
+"""
+
+DEDUP_FIRST_FORECASTS_SQL = """
+SELECT place, state, level, valid_ts, issued_ts, seq, capture_hour FROM (
+    SELECT *, row_number() OVER (PARTITION BY place, valid_ts, issued_ts ORDER BY capture_hour, seq) AS rn
+    FROM forecast_snapshots
+) WHERE rn = 1
+"""
+
+SNAPSHOT_KEY_VIOLATIONS_SQL = """
+SELECT station, ts, count(*) AS n_rows,
+    count(DISTINCT level) + max(CASE WHEN level IS NULL THEN 1 ELSE 0 END) AS n_levels
+FROM level_snapshots GROUP BY station, ts HAVING count(*) > 1
+"""
+
+FORECAST_KEY_VIOLATIONS_SQL = """
+SELECT place, valid_ts, issued_ts, count(*) AS n_rows,
+    count(DISTINCT level) + max(CASE WHEN level IS NULL THEN 1 ELSE 0 END) AS n_levels
+FROM forecast_snapshots GROUP BY place, valid_ts, issued_ts HAVING count(*) > 1
+"""
+
+ARRIVAL_DELAY_SQL = """
+WITH k AS (
+    SELECT station, ts, min(capture_hour) AS first_hour FROM level_snapshots
+    WHERE station IS NOT NULL AND ts IS NOT NULL GROUP BY station, ts
+),
+d AS (
+    SELECT station, (epoch_us(strptime(first_hour, '%Y-%m-%d_%H')) - epoch_us(ts)) / 3600000000.0 AS delay
+    FROM k
+)
+SELECT station, count(*) AS n_keys, min(delay) AS min_delay, avg(delay) AS avg_delay, max(delay) AS max_delay
+FROM d GROUP BY station
+"""
+
+SNAPSHOT_DISAGREEMENTS_SQL = """
+SELECT station, ts, count(DISTINCT level) AS n_values, min(level) AS min_level, max(level) AS max_level,
+    count(DISTINCT capture_hour) AS n_captures,
+    (array_agg(level ORDER BY capture_hour, seq))[1] AS first_level
+FROM level_snapshots WHERE station IS NOT NULL AND ts IS NOT NULL
+GROUP BY station, ts HAVING count(DISTINCT level) >= 2
+"""
+
+_NEW_OBS = """
+obs_first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY station, ts ORDER BY capture_hour, seq) AS rn
+        FROM level_snapshots
+    ) WHERE rn = 1
+),
+obs_new AS (
+    SELECT o.* FROM obs_first o WHERE NOT EXISTS (
+        SELECT 1 FROM stored_levels s
+        WHERE s.station IS NOT DISTINCT FROM o.station AND s.ts IS NOT DISTINCT FROM o.ts
+    )
+)
+"""
+
+_NEW_FC = """
+fc_first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY place, valid_ts, issued_ts ORDER BY capture_hour, seq) AS rn
+        FROM forecast_snapshots
+    ) WHERE rn = 1
+),
+fc_new AS (
+    SELECT f.* FROM fc_first f WHERE NOT EXISTS (
+        SELECT 1 FROM stored_forecasts s
+        WHERE s.place IS NOT DISTINCT FROM f.place AND s.valid_ts IS NOT DISTINCT FROM f.valid_ts
+          AND s.issued_ts IS NOT DISTINCT FROM f.issued_ts
+    )
+)
+"""
+
+INGEST_OBSERVATIONS_SQL = "WITH " + _NEW_OBS + " SELECT station, ts, level FROM obs_new"
+
+INGEST_FORECASTS_SQL = "WITH " + _NEW_FC + " SELECT place, state, level, valid_ts, issued_ts FROM fc_new"
+
+INGEST_REPORT_SQL = "WITH " + _NEW_OBS + "," + _NEW_FC + """,
+hours AS (SELECT capture_hour FROM level_snapshots UNION SELECT capture_hour FROM forecast_snapshots)
+SELECT h.capture_hour,
+    (SELECT count(*) FROM level_snapshots x WHERE x.capture_hour = h.capture_hour) AS n_obs_rows,
+    (SELECT count(*) FROM obs_new x WHERE x.capture_hour = h.capture_hour) AS n_obs_new,
+    (SELECT count(*) FROM forecast_snapshots x WHERE x.capture_hour = h.capture_hour) AS n_fc_rows,
+    (SELECT count(*) FROM fc_new x WHERE x.capture_hour = h.capture_hour) AS n_fc_new
+FROM hours h
+"""
+
+EARLIEST_ISSUE_SQL = """
+SELECT place, valid_ts, level, min(issued_ts) AS issued_ts, count(*) AS n_issues
+FROM stored_forecasts
+WHERE place IS NOT NULL AND valid_ts IS NOT NULL AND level IS NOT NULL
+GROUP BY place, valid_ts, level
+"""
+
+LATEST_FORECAST_SQL = """
+SELECT place, valid_ts, issued_ts, state, level,
+    (epoch_us(valid_ts) - epoch_us(issued_ts)) / 3600000000.0 AS lead_hours
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY place, valid_ts ORDER BY issued_ts DESC) AS rn
+    FROM stored_forecasts WHERE place IS NOT NULL AND valid_ts IS NOT NULL
+) WHERE rn = 1
+"""
+
+FORECAST_REVISIONS_SQL = """
+WITH nn AS (
+    SELECT place, valid_ts, level,
+        lag(level) OVER (PARTITION BY place, valid_ts ORDER BY issued_ts, level) AS prev
+    FROM stored_forecasts
+    WHERE place IS NOT NULL AND valid_ts IS NOT NULL AND level IS NOT NULL
+),
+changes AS (
+    SELECT place, valid_ts, count(*) FILTER (WHERE prev IS NOT NULL AND level <> prev) AS n_changes
+    FROM nn GROUP BY place, valid_ts
+)
+SELECT f.place, f.valid_ts, count(*) AS n_issues, count(DISTINCT f.level) AS n_values,
+    coalesce(any_value(c.n_changes), 0) AS n_changes,
+    min(f.level) AS min_level, max(f.level) AS max_level,
+    min(f.issued_ts) AS first_issued_ts, max(f.issued_ts) AS last_issued_ts
+FROM stored_forecasts f LEFT JOIN changes c ON c.place = f.place AND c.valid_ts = f.valid_ts
+WHERE f.place IS NOT NULL AND f.valid_ts IS NOT NULL
+GROUP BY f.place, f.valid_ts
+"""
+
+FORECAST_HORIZON_SQL = """
+SELECT place, issued_ts, count(*) AS n_rows, min(valid_ts) AS first_valid, max(valid_ts) AS last_valid,
+    (epoch_us(max(valid_ts)) - epoch_us(issued_ts)) / 3600000000.0 AS max_lead_hours,
+    count(*) FILTER (WHERE valid_ts < issued_ts) AS n_negative
+FROM stored_forecasts GROUP BY place, issued_ts
+"""
+
+STATE_VOCABULARY_SQL = """
+WITH n AS (
+    SELECT place, state,
+        nullif(lower(trim(regexp_replace(state, '\\s+', ' ', 'g'))), '') AS norm_state
+    FROM stored_forecasts
+)
+SELECT norm_state, count(*) AS n_rows, count(DISTINCT place) AS n_places, count(DISTINCT state) AS n_variants
+FROM n GROUP BY norm_state
+"""
+
+UNMAPPED_NAMES_SQL = """
+SELECT 'station' AS kind, station AS name, count(*) AS n_rows FROM stored_levels
+WHERE station IS NOT NULL AND station NOT IN (SELECT station FROM station_map) GROUP BY station
+UNION ALL
+SELECT 'place' AS kind, place AS name, count(*) AS n_rows FROM stored_forecasts
+WHERE place IS NOT NULL AND place NOT IN (SELECT place FROM station_map) GROUP BY place
+"""
+
+STORE_NULL_KEYS_SQL = """
+WITH r AS (
+    SELECT 'stored_levels' AS "table", station AS name, 'station' AS null_column FROM stored_levels WHERE station IS NULL
+    UNION ALL SELECT 'stored_levels', station, 'ts' FROM stored_levels WHERE ts IS NULL
+    UNION ALL SELECT 'stored_forecasts', place, 'place' FROM stored_forecasts WHERE place IS NULL
+    UNION ALL SELECT 'stored_forecasts', place, 'valid_ts' FROM stored_forecasts WHERE valid_ts IS NULL
+)
+SELECT "table", name, null_column, count(*) AS n_rows FROM r GROUP BY "table", name, null_column
+"""
