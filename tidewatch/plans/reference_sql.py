@@ -448,3 +448,75 @@ WITH r AS (
 )
 SELECT "table", name, null_column, count(*) AS n_rows FROM r GROUP BY "table", name, null_column
 """
+
+_HISTORY_TYPED = """
+history_typed AS (
+    SELECT source_file, station,
+        try_strptime(regexp_extract(ts_text, '^(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2})', 1), '%Y-%m-%d %H:%M:%S') AS ts,
+        CASE WHEN regexp_matches(level_text, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') THEN CAST(level_text AS DOUBLE) END AS level
+    FROM gauge_history
+)
+"""
+
+SCAN_BACKFILL_SQL = "WITH " + _HISTORY_TYPED + """
+SELECT source_file, station, ts, level, ts IS NOT NULL AS ok FROM history_typed
+"""
+
+BACKFILL_OBSERVATIONS_SQL = "WITH " + _HISTORY_TYPED + """
+SELECT h.station, h.ts, h.level FROM history_typed h
+WHERE NOT EXISTS (SELECT 1 FROM stored_levels s WHERE s.station IS NOT DISTINCT FROM h.station AND s.ts IS NOT DISTINCT FROM h.ts)
+"""
+
+BACKFILL_KEY_VIOLATIONS_SQL = "WITH " + _HISTORY_TYPED + """
+SELECT h.station, h.ts, count(*) AS n_rows FROM history_typed h
+WHERE h.ts IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM stored_levels s WHERE s.station IS NOT DISTINCT FROM h.station AND s.ts IS NOT DISTINCT FROM h.ts)
+GROUP BY h.station, h.ts HAVING count(*) >= 2
+"""
+
+BACKFILL_CONFLICTS_SQL = "WITH " + _HISTORY_TYPED + """
+SELECT h.station, h.ts, s.level AS stored_level, h.level AS history_level
+FROM history_typed h JOIN stored_levels s ON s.station = h.station AND s.ts = h.ts
+WHERE h.ts IS NOT NULL AND s.level IS DISTINCT FROM h.level
+"""
+
+BACKFILL_SUMMARY_SQL = "WITH " + _HISTORY_TYPED + """,
+keys AS (SELECT DISTINCT station, ts FROM history_typed WHERE ts IS NOT NULL),
+flagged AS (
+    SELECT k.station, EXISTS (SELECT 1 FROM stored_levels s WHERE s.station = k.station AND s.ts = k.ts) AS stored
+    FROM keys k
+),
+conf AS (
+    SELECT h.station, count(*) AS n FROM history_typed h JOIN stored_levels s ON s.station = h.station AND s.ts = h.ts
+    WHERE h.ts IS NOT NULL AND s.level IS DISTINCT FROM h.level GROUP BY h.station
+)
+SELECT c.station, c.n_rows, c.n_bad,
+    coalesce((SELECT count(*) FROM flagged f WHERE f.station = c.station AND NOT f.stored), 0) AS n_new_keys,
+    coalesce((SELECT count(*) FROM flagged f WHERE f.station = c.station AND f.stored), 0) AS n_stored_keys,
+    coalesce((SELECT n FROM conf WHERE conf.station = c.station), 0) AS n_conflicts
+FROM (SELECT station, count(*) AS n_rows, count(*) FILTER (WHERE ts IS NULL) AS n_bad FROM history_typed GROUP BY station) c
+"""
+
+REPAIR_CANDIDATES_SQL = "WITH " + _HISTORY_TYPED + """,
+cand AS (SELECT DISTINCT station, ts FROM stored_levels WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NULL),
+snap AS (
+    SELECT station, ts, arg_min(level, (capture_hour, seq)) AS snapshot_level FROM level_snapshots
+    WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL GROUP BY station, ts
+),
+hist AS (
+    SELECT station, ts, min(level) AS history_min, max(level) AS history_max FROM history_typed
+    WHERE ts IS NOT NULL AND level IS NOT NULL GROUP BY station, ts
+)
+SELECT c.station, c.ts, snap.snapshot_level, hist.history_min, hist.history_max
+FROM cand c LEFT JOIN snap USING (station, ts) LEFT JOIN hist USING (station, ts)
+WHERE snap.snapshot_level IS NOT NULL OR hist.history_min IS NOT NULL
+"""
+
+REPAIR_NULL_LEVELS_SQL = """
+WITH snap AS (
+    SELECT station, ts, arg_min(level, (capture_hour, seq)) AS fix FROM level_snapshots
+    WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL GROUP BY station, ts
+)
+SELECT s.station, s.ts, coalesce(s.level, snap.fix) AS level
+FROM stored_levels s LEFT JOIN snap ON snap.station = s.station AND snap.ts = s.ts
+"""
