@@ -101,12 +101,35 @@ SELECT station, CAST(date_trunc('month', valid_ts) AS DATE) AS month, count(*) A
 FROM fe GROUP BY station, CAST(date_trunc('month', valid_ts) AS DATE)
 """)
 
-SCORECARD_REPORT_SQL = _over_errors("""
-SELECT station, count(*) AS n,
-    CAST(round(CAST(sqrt(avg((forecast - observed) * (forecast - observed))) AS DECIMAL(38, 18)), 3) AS VARCHAR) AS rmse_text,
-    CAST(round(CAST(100.0 * avg(CASE WHEN abs_error > 0.20 THEN 1.0 ELSE 0.0 END) AS DECIMAL(38, 18)), 2) AS VARCHAR) AS pct_over_text,
-    CAST(round(CAST(quantile_cont(abs_error, 0.97) AS DECIMAL(38, 18)), 3) AS VARCHAR) AS p97_text
-FROM fe GROUP BY station
+SCORECARD_REPORT_SQL = """
+WITH sc AS (""" + FORECAST_SCORECARD_SQL + """)
+SELECT station, n,
+    CAST(round(CAST(CAST(rmse AS VARCHAR) AS DECIMAL(38, 18)), 3) AS VARCHAR) AS rmse_text,
+    CAST(round(CAST(CAST(pct_over AS VARCHAR) AS DECIMAL(38, 18)), 2) AS VARCHAR) AS pct_over_text,
+    CAST(round(CAST(CAST(p97 AS VARCHAR) AS DECIMAL(38, 18)), 3) AS VARCHAR) AS p97_text
+FROM sc
+"""
+
+STATION_SCORECARD_SQL = FORECAST_SCORECARD_SQL.replace("AS p97", "AS pq")
+
+STATION_FORECAST_ERRORS_SQL = FORECAST_ERRORS_SQL
+
+EXPORT_ERRORS_SQL = FORECAST_ERRORS_SQL
+
+COMPARISON_SERIES_SQL = _over_errors("""
+, bounds AS (
+    SELECT station, min(ts) - INTERVAL 6 HOURS AS range_start, max(ts) + INTERVAL 24 HOURS AS range_end
+    FROM stored_levels WHERE station IS NOT NULL AND ts IS NOT NULL GROUP BY station
+),
+scored AS (SELECT DISTINCT station FROM fe),
+pts AS (
+    SELECT station, 'observed' AS series, ts, level FROM stored_levels
+    WHERE ts IS NOT NULL AND station IN (SELECT station FROM scored)
+    UNION ALL SELECT station, 'interpolated', valid_ts, observed FROM fe
+    UNION ALL SELECT station, 'forecast', valid_ts, forecast FROM fe
+)
+SELECT p.station, p.series, p.ts, p.level, b.range_start, b.range_end
+FROM pts p JOIN bounds b ON b.station = p.station
 """)
 
 CLIP_FORECASTS_TO_OBSERVED_SQL = """

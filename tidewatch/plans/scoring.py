@@ -177,35 +177,6 @@ def forecast_scorecard(levels: DataFrame, forecasts: DataFrame, station_map: Dat
     return score(forecast_errors(levels, forecasts, station_map), ["station"])
 
 
-def station_scorecard(
-    levels: DataFrame,
-    forecasts: DataFrame,
-    station_map: DataFrame,
-    names: Sequence[str],
-    *,
-    threshold: float = ERROR_THRESHOLD_M,
-    q: float = ERROR_QUANTILE,
-) -> DataFrame:
-    """Scorecard for the listed gauges only, with threshold and quantile as
-    parameters. The map is filtered first, so only the listed stations'
-    forecasts and readings are aligned."""
-    names = sorted(set(names))
-    smap = station_map.where(F.col("station").isin(names)) if names else station_map.limit(0)
-    lv = levels.where(F.col("station").isin(names)) if names else levels.limit(0)
-    errors = forecast_errors(lv, forecasts, smap)
-    return score(errors, ["station"], threshold=threshold, q=q, quantile_col="pq")
-
-
-def station_forecast_errors(levels: DataFrame, forecasts: DataFrame, station_map: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Error detail for the listed gauges only (exact names, duplicates ignored)."""
-    names = sorted(set(names))
-    if not names:
-        return forecast_errors(levels, forecasts, station_map).limit(0)
-    smap = station_map.where(F.col("station").isin(names))
-    lv = levels.where(F.col("station").isin(names))
-    return forecast_errors(lv, forecasts, smap)
-
-
 def scorecard_by_lead_day(levels: DataFrame, forecasts: DataFrame, station_map: DataFrame) -> DataFrame:
     """Scores per station and lead day, floor(lead_hours / 24)."""
     errors = forecast_errors(levels, forecasts, station_map).withColumn(
