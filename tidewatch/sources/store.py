@@ -114,6 +114,19 @@ class ParquetStore:
         rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
         return path
 
+    def batch_path(self, batch_id: str) -> str:
+        return os.path.join(self._data_dir(), f"batch-{batch_id}")
+
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether a batch of this id was committed (its folder has ``_SUCCESS``)."""
+        local = _local(self.batch_path(batch_id))
+        return local is not None and os.path.exists(os.path.join(local, "_SUCCESS"))
+
+    def read_batches(self, spark: SparkSession, prefix: str) -> DataFrame:
+        """Rows of the committed batches whose id starts with ``prefix``."""
+        reader = spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.option("pathGlobFilter", "*.parquet").parquet(os.path.join(self._data_dir(), f"batch-{prefix}*"))
+
     def read_batch(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(path)
 
