@@ -38,6 +38,7 @@ def neighbour_points(
     next_inclusive: bool = False,
     prev_name: str = "_prev",
     next_name: str = "_next",
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Add the nearest non-null ``point`` before and after each row.
 
@@ -47,7 +48,8 @@ def neighbour_points(
     adds ``prev_name`` and ``next_name``; rows with no such point get null.
     """
     key_names = safe_key_names(keys)
-    base = df.select("*", *safe_key_columns(df, keys), time_bucket(F.col(time_col), bucket_hours).alias("_bucket"))
+    bucket = F.col(bucket_col) if bucket_col else time_bucket(F.col(time_col), bucket_hours)
+    base = df.select("*", *safe_key_columns(df, keys), bucket.alias("_bucket"))
     part = [*key_names, "_bucket"]
 
     w = Window.partitionBy(*part).orderBy(F.col(time_col), *tiebreak)
@@ -112,8 +114,8 @@ def interpolate_at(
     ``targets`` may carry any columns; it must have ``key`` and a non-null
     ``target_time``. Each target row is returned once with ``out_col`` added
     (null when its key has no reading at all) and, if asked, a flag telling
-    whether a reading falls exactly on the target time. Readings at equal times
-    order by value, so a duplicated time resolves deterministically.
+    whether a reading falls exactly on the target time. Several readings at
+    one time count as one reading with their mean value.
 
     Plan: one union, one shuffle on (key, bucket), one sort, one window; the
     bucket summary adds a small aggregate and a join on the same partitioning.
@@ -134,16 +136,25 @@ def interpolate_at(
         F.lit(None).cast(point_type).alias("_pt"),
         F.struct(*[F.col(c) for c in targets.columns]).alias("_payload"),
     )
-    both = r.unionByName(t)
+    both = r.unionByName(t).withColumn("_b", time_bucket(F.col("_t"), bucket_hours))
+    # Readings that share a time act as one reading with their mean level. The
+    # window is keyed on (key, bucket, time), which the (key, bucket) shuffle
+    # below already satisfies, so it adds no exchange.
+    same_time = Window.partitionBy("_key", "_b", "_t")
+    mean_v = F.avg(F.when(F.col("_kind") == 0, F.col("_pt.v"))).over(same_time)
+    both = both.withColumn(
+        "_pt", F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("t"), mean_v.alias("v")))
+    )
     nb = neighbour_points(
         both,
         ["_key"],
         "_t",
         "_pt",
-        tiebreak=[F.col("_kind"), F.col("_pt.v")],
+        tiebreak=[F.col("_kind")],
         bucket_hours=bucket_hours,
         prev_inclusive=True,
         next_inclusive=False,
+        bucket_col="_b",
     )
     out = nb.where(F.col("_kind") == 1)
     cols = [F.col(f"_payload.{c}").alias(c) for c in targets.columns]

@@ -57,7 +57,7 @@ def latest_levels(levels: DataFrame) -> DataFrame:
     """Most recent valid reading per station and the station's reading count."""
     r = valid_readings(levels)
     return r.groupBy("station").agg(
-        F.max_by(F.struct("ts", "level"), F.col("ts")).alias("_last"),
+        F.max_by(F.struct("ts", "level"), F.struct("ts", "level")).alias("_last"),
         F.count(F.lit(1)).alias("readings"),
     ).select("station", F.col("_last.ts").alias("ts"), F.col("_last.level").alias("level"), "readings")
 

@@ -9,8 +9,9 @@ of ``quantile_cont``). Only queries whose result is fully determined appear.
 
 FORECAST_ERRORS_SQL = """
 WITH readings AS (
-    SELECT station, ts, level FROM stored_levels
+    SELECT station, ts, avg(level) AS level FROM stored_levels
     WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+    GROUP BY station, ts
 ),
 bounds AS (
     SELECT station, max(ts) AS last_ts FROM stored_levels
@@ -196,7 +197,7 @@ GROUP BY station, CAST(date_trunc('month', ts) AS DATE)
 """
 
 LATEST_LEVELS_SQL = """
-SELECT station, max(ts) AS ts, arg_max(level, ts) AS level, count(*) AS readings
+SELECT station, max(ts) AS ts, arg_max(level, (ts, level)) AS level, count(*) AS readings
 FROM stored_levels
 WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
 GROUP BY station
@@ -204,7 +205,7 @@ GROUP BY station
 
 FILL_LEVEL_GAPS_SQL = """
 WITH rows_ AS (SELECT station, ts, level FROM stored_levels WHERE ts IS NOT NULL),
-readings AS (SELECT station, ts, level FROM rows_ WHERE level IS NOT NULL),
+readings AS (SELECT station, ts, avg(level) AS level FROM rows_ WHERE level IS NOT NULL GROUP BY station, ts),
 prev_side AS (
     SELECT r.*, p.ts AS p_ts, p.level AS p_v
     FROM rows_ r ASOF LEFT JOIN readings p
@@ -229,8 +230,9 @@ FROM both_sides
 
 HOURLY_LEVELS_SQL = """
 WITH readings AS (
-    SELECT station, ts, level FROM stored_levels
+    SELECT station, ts, avg(level) AS level FROM stored_levels
     WHERE station IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+    GROUP BY station, ts
 ),
 bounds AS (
     SELECT station,
@@ -287,7 +289,7 @@ ex AS (
     SELECT station, ts, level,
         p_v + (n_v - p_v) * (epoch_us(ts) - epoch_us(p_ts))
             / CAST(epoch_us(n_ts) - epoch_us(p_ts) AS DOUBLE) AS expected
-    FROM nb WHERE p_ts IS NOT NULL AND n_ts IS NOT NULL
+    FROM nb WHERE p_ts IS NOT NULL AND n_ts IS NOT NULL AND n_ts <> p_ts
 )
 SELECT station, ts, level, expected, level - expected AS deviation
 FROM ex WHERE abs(level - expected) > 0.5
