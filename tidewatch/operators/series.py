@@ -39,6 +39,7 @@ def neighbour_points(
     prev_name: str = "_prev",
     next_name: str = "_next",
     bucket_col: str | None = None,
+    null_safe_keys: bool = True,
 ) -> DataFrame:
     """Add the nearest non-null ``point`` before and after each row.
 
@@ -46,10 +47,18 @@ def neighbour_points(
     (null-safe). ``prev_inclusive`` lets a row see its own point as previous;
     ``next_inclusive`` likewise for next. The result keeps all input columns and
     adds ``prev_name`` and ``next_name``; rows with no such point get null.
+
+    ``bucket_col`` names a bucket column the caller already computed, and
+    ``null_safe_keys=False`` says the keys are never null; with both, a caller
+    that has already partitioned by (keys, bucket) adds no shuffle here.
     """
-    key_names = safe_key_names(keys)
     bucket = F.col(bucket_col) if bucket_col else time_bucket(F.col(time_col), bucket_hours)
-    base = df.select("*", *safe_key_columns(df, keys), bucket.alias("_bucket"))
+    if null_safe_keys:
+        key_names = safe_key_names(keys)
+        base = df.select("*", *safe_key_columns(df, keys), bucket.alias("_bucket"))
+    else:
+        key_names = list(keys)
+        base = df.select("*", bucket.alias("_bucket"))
     part = [*key_names, "_bucket"]
 
     w = Window.partitionBy(*part).orderBy(F.col(time_col), *tiebreak)
@@ -136,18 +145,24 @@ def interpolate_at(
         F.lit(None).cast(point_type).alias("_pt"),
         F.struct(*[F.col(c) for c in targets.columns]).alias("_payload"),
     )
-    both = r.unionByName(t).withColumn("_b", time_bucket(F.col("_t"), bucket_hours))
-    # Readings that share a time act as one reading with their mean level. The
-    # window is keyed on (key, bucket, time), which the (key, bucket) shuffle
-    # below already satisfies, so it adds no exchange.
-    same_time = Window.partitionBy("_key", "_b", "_t")
+    both = r.unionByName(t)
+    both = both.select(
+        "*",
+        F.col("_key").isNull().alias("_kn"),
+        F.coalesce(F.col("_key"), F.lit("")).alias("_kv"),
+        time_bucket(F.col("_t"), bucket_hours).alias("_b"),
+    ).repartition("_kn", "_kv", "_b")
+    # Readings that share a time act as one reading with their mean level. Every
+    # window below is keyed on (key, bucket[, time]), which the one shuffle
+    # above satisfies.
+    same_time = Window.partitionBy("_kn", "_kv", "_b", "_t")
     mean_v = F.avg(F.when(F.col("_kind") == 0, F.col("_pt.v"))).over(same_time)
     both = both.withColumn(
         "_pt", F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("t"), mean_v.alias("v")))
     )
     nb = neighbour_points(
         both,
-        ["_key"],
+        ["_kn", "_kv"],
         "_t",
         "_pt",
         tiebreak=[F.col("_kind")],
@@ -155,6 +170,7 @@ def interpolate_at(
         prev_inclusive=True,
         next_inclusive=False,
         bucket_col="_b",
+        null_safe_keys=False,
     )
     out = nb.where(F.col("_kind") == 1)
     cols = [F.col(f"_payload.{c}").alias(c) for c in targets.columns]

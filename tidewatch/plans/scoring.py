@@ -115,20 +115,21 @@ def forecast_errors(
         "lead_hours", hours_between(F.col("issued_ts"), F.col("valid_ts"))
     )
     scored = scored.where(F.col("lead_hours") >= 0)
-    # Earliest issue per (station, valid_ts, forecast); the observed value only
-    # depends on (station, valid_ts), so it is the same for the whole group.
+    # Earliest issue per (station, valid_ts, forecast). The observed value only
+    # depends on (station, valid_ts), so it is the same across the group, and
+    # plain min/max keep the aggregate hash-based with map-side combining.
     first = scored.groupBy("station", "valid_ts", "forecast").agg(
-        F.min_by(F.struct("issued_ts", "lead_hours", "observed"), F.col("issued_ts")).alias("_e")
+        F.min("issued_ts").alias("issued_ts"), F.max("observed").alias("observed")
     )
-    obs = F.col("_e.observed")
+    obs = F.col("observed")
     fc = F.col("forecast")
     return first.select(
         "station",
         "valid_ts",
         "forecast",
-        F.col("_e.issued_ts").alias("issued_ts"),
+        "issued_ts",
         obs.alias("observed"),
-        F.col("_e.lead_hours").alias("lead_hours"),
+        hours_between(F.col("issued_ts"), F.col("valid_ts")).alias("lead_hours"),
         F.abs(obs - fc).alias("abs_error"),
         F.try_divide(F.lit(100.0) * (obs - fc), obs).alias("rel_error_pct"),
     )
