@@ -35,7 +35,7 @@ from tidewatch.plans.scoring import forecast_scorecard
 from tidewatch.plans.snapshots import new_forecast_rows, new_observation_rows
 from tidewatch.sources.history import HISTORY_TEXT_SCHEMA, type_history
 from tidewatch.sources.html_tables import with_table_counts
-from tidewatch.sources.snapshots import FORECAST_SNAPSHOT_SCHEMA, LEVEL_SNAPSHOT_SCHEMA, csv_options
+from tidewatch.sources.snapshots import FORECAST_SNAPSHOT_SCHEMA, LEVEL_SNAPSHOT_SCHEMA, reader_options
 from tidewatch.sources.store import LEVEL_KEYS, ParquetStore
 
 PAGES_SCHEMA = StructType(
@@ -58,7 +58,7 @@ def run_available(stream: DataFrame, fold: Callable[[DataFrame, int], None], che
 
 def read_snapshot_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Snapshot CSVs as they land, oldest file first, one capture hour per file."""
-    reader = csv_options(spark.readStream.schema(schema), "ISO-8859-1").option("maxFilesPerTrigger", files_per_batch)
+    reader = reader_options(spark.readStream.schema(schema)).option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(folder)
 
 
