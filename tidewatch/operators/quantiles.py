@@ -12,8 +12,10 @@ make that task the bottleneck or fail it. ``exact_quantile`` instead:
 4. keeps only the rows whose global rank is one of the two order statistics
    needed, and interpolates linearly at rank ``q * (n - 1)``.
 
-Both uses of the ranked rows read the same shuffle (the planner reuses the
-exchange), so the input is computed once.
+The projected input rows are checkpointed (eagerly, into the shared
+checkpoint folder) because the rank pass and the bin summary both read them:
+the input, usually a chain of joins and windows, is computed once, and the
+lineage below the quantile is cut.
 """
 
 from __future__ import annotations
@@ -55,6 +57,7 @@ def exact_quantile(
         F.floor(v / F.lit(bin_width)).alias("_bin"),
         *[c.alias(f"_x_{name}") for name, c in extra_sums.items()],
     )
+    rows = rows.checkpoint(eager=True)
     part = [*keys, "_bin"]
     in_bin = Window.partitionBy(*part)
     ranked = rows.select(
