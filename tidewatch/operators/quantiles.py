@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.config import APPROX_ACCURACY, DEFAULT_QUANTILE_BIN
+from tidewatch.sources.tables import ensure_checkpoint_dir
 
 
 def exact_quantile(
@@ -57,6 +58,7 @@ def exact_quantile(
         F.floor(v / F.lit(bin_width)).alias("_bin"),
         *[c.alias(f"_x_{name}") for name, c in extra_sums.items()],
     )
+    ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
     part = [*keys, "_bin"]
     in_bin = Window.partitionBy(*part)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import parse_iso_wall_clock
 from tidewatch.operators.keys import anti_join_new, semi_join_stored
 from tidewatch.plans.scoring import forecast_scorecard
-from tidewatch.plans.snapshots import new_forecast_rows, new_observation_rows
+from tidewatch.plans.snapshots import keys_near, new_forecast_rows, new_observation_rows
 from tidewatch.sources.history import type_history
 from tidewatch.sources.store import LEVEL_KEYS, ParquetStore, forecast_store, level_store
 from tidewatch.sources.tables import new_run_dir, read_table
@@ -48,14 +48,16 @@ def ingest_observations(spark: SparkSession, snapshots: DataFrame, store: Parque
     are never changed, so a stored null level stays null.
     """
     store.ensure(spark)
-    new = new_observation_rows(snapshots, store.read(spark)).select("station", "ts", "level")
+    stored = keys_near(store.read(spark), snapshots, "ts")
+    new = new_observation_rows(snapshots, stored).select("station", "ts", "level")
     return _append_counted(spark, store, new)
 
 
 def ingest_forecasts(spark: SparkSession, snapshots: DataFrame, store: ParquetStore) -> LoadResult:
     """Insert snapshot rows whose (place, valid_ts, issued_ts) key is not stored yet."""
     store.ensure(spark)
-    new = new_forecast_rows(snapshots, store.read(spark)).select("place", "state", "level", "valid_ts", "issued_ts")
+    stored = keys_near(store.read(spark), snapshots, "issued_ts")
+    new = new_forecast_rows(snapshots, stored).select("place", "state", "level", "valid_ts", "issued_ts")
     return _append_counted(spark, store, new)
 
 

@@ -81,6 +81,19 @@ def snapshot_disagreements(snapshots: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_values") >= 2)
 
 
+def keys_near(stored: DataFrame, batch: DataFrame, time_col: str) -> DataFrame:
+    """Stored rows whose ``time_col`` lies within the batch's time range, or is null.
+
+    Only such stored keys can match the batch, and the range is pushed into the
+    store scan as a literal filter, so Parquet skips row groups (and files) of
+    other periods. The range is one small aggregate over the batch.
+    """
+    lo, hi = batch.agg(F.min(time_col), F.max(time_col)).first()
+    if lo is None:
+        return stored.where(F.col(time_col).isNull())
+    return stored.where(F.col(time_col).between(F.lit(lo), F.lit(hi)) | F.col(time_col).isNull())
+
+
 def new_observation_rows(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
     """First-seen snapshot rows whose (station, ts) key is not stored yet."""
     return anti_join_new(dedup_first_observations(snapshots), stored.select(*OBS_KEYS), OBS_KEYS)

@@ -61,6 +61,7 @@ class ParquetStore:
     schema: StructType
     keys: tuple[str, ...]
     base: str | None = None
+    time_col: str | None = None
 
     def _generation(self) -> str | None:
         local = _local(self.root)
@@ -111,7 +112,12 @@ class ParquetStore:
     def append(self, rows: DataFrame, batch_id: str | None = None) -> str:
         """Append ``rows`` as one new batch folder and return its path."""
         path = os.path.join(self._data_dir(), f"batch-{batch_id or uuid.uuid4().hex}")
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
+        # Rows sorted by key within each file give tight per-row-group min/max
+        # statistics, so later key scans restricted to a time range skip most
+        # of the store.
+        cols = [f.name for f in self.schema.fields]
+        order = [self.time_col, *[k for k in self.keys if k != self.time_col]] if self.time_col else list(self.keys)
+        rows.select(*cols).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
         return path
 
     def batch_path(self, batch_id: str) -> str:
@@ -148,8 +154,8 @@ class ParquetStore:
 
 
 def level_store(root: str, base: str | None = None) -> ParquetStore:
-    return ParquetStore(root, LEVEL_SCHEMA, LEVEL_KEYS, base)
+    return ParquetStore(root, LEVEL_SCHEMA, LEVEL_KEYS, base, time_col="ts")
 
 
 def forecast_store(root: str, base: str | None = None) -> ParquetStore:
-    return ParquetStore(root, FORECAST_SCHEMA, FORECAST_KEYS, base)
+    return ParquetStore(root, FORECAST_SCHEMA, FORECAST_KEYS, base, time_col="issued_ts")

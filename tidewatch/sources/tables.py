@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,25 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder this cluster names in ``spark.checkpoint.dir``.
 
     Jobs that keep state (stores, snapshots, stream checkpoints) put it under
-    this folder so every executor sees it and it survives executor loss.
+    this folder so every executor sees it and it survives executor loss. Only a
+    local-mode session without the setting gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    return ensure_checkpoint_dir(spark)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the session's checkpoint folder, setting one only in local mode."""
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    path = jdir.get() if jdir.isDefined() else spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        if not jdir.isDefined():
+            sc.setCheckpointDir(path)
+        return path
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    path = tempfile.mkdtemp(prefix="tidewatch-")
+    sc.setCheckpointDir(path)
     return path
 
 

@@ -32,11 +32,12 @@ from tidewatch.operators.keys import anti_join_new
 from tidewatch.plans.capture import CapturePaths, capture_cycle
 from tidewatch.plans.pages import page_kind, page_status
 from tidewatch.plans.scoring import forecast_scorecard
-from tidewatch.plans.snapshots import new_forecast_rows, new_observation_rows
+from tidewatch.plans.snapshots import keys_near, new_forecast_rows, new_observation_rows
 from tidewatch.sources.history import HISTORY_TEXT_SCHEMA, type_history
 from tidewatch.sources.html_tables import with_table_counts
 from tidewatch.sources.snapshots import FORECAST_SNAPSHOT_SCHEMA, LEVEL_SNAPSHOT_SCHEMA, reader_options
 from tidewatch.sources.store import LEVEL_KEYS, ParquetStore
+from tidewatch.sources.tables import ensure_checkpoint_dir
 
 PAGES_SCHEMA = StructType(
     [
@@ -67,7 +68,7 @@ def _store_fold(spark: SparkSession, store: ParquetStore, tag: str, new_rows: Ca
         bid = f"{tag}-{batch_id:08d}"
         if store.has_batch(bid):
             return
-        rows = new_rows(batch, store.read(spark))
+        rows = new_rows(batch, keys_near(store.read(spark), batch, store.time_col))
         rows.select(*[f.name for f in store.schema.fields]).write.mode("overwrite").parquet(store.batch_path(bid))
 
     return fold
@@ -139,6 +140,7 @@ def stream_backfill_observations(
     the file it came from.
     """
     store.ensure(spark)
+    ensure_checkpoint_dir(spark)
     schema = StructType([*HISTORY_TEXT_SCHEMA.fields, StructField("source_file", StringType(), True)])
     stream = (
         spark.readStream.schema(schema)
