@@ -35,14 +35,21 @@ def work_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one only in local mode."""
+    """Return the session's checkpoint folder, setting one only in local mode.
+
+    The configured value is returned as given; a folder known only to the
+    context is returned without a ``file:`` scheme so local tools can use it.
+    """
     sc = spark.sparkContext
     jdir = sc._jsc.sc().getCheckpointDir()
-    path = jdir.get() if jdir.isDefined() else spark.conf.get("spark.checkpoint.dir", None)
-    if path:
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
         if not jdir.isDefined():
-            sc.setCheckpointDir(path)
-        return path
+            sc.setCheckpointDir(conf)
+        return conf
+    if jdir.isDefined():
+        path = jdir.get()
+        return path[len("file:") :] if path.startswith("file:") else path
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="tidewatch-")
