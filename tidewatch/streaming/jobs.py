@@ -166,7 +166,7 @@ def stream_backfill_observations(
             repeated.groupBy("source_file", "station", "ts").agg(F.count(F.lit(1)).alias("n_rows")).write.mode(
                 "overwrite"
             ).parquet(os.path.join(refused_dir, bid))
-            staged = staged.limit(0)
+            staged = staged.where(F.lit(False))
         kept = staged.drop("_n")
         kept.write.mode("overwrite").parquet(os.path.join(inserted_dir, bid))
         kept.select("station", "ts", "level").write.mode("overwrite").parquet(store.batch_path(bid))
