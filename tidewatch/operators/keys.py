@@ -47,19 +47,30 @@ def safe_key_names(keys: Sequence[str], prefix: str = "_k") -> list[str]:
     return names
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_safe_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the non-null stand-in columns of ``keys`` added."""
+    names = safe_key_names(keys)
+    if all(n in df.columns for n in names):
+        return df
+    return df.select("*", *safe_key_columns(df, keys))
+
+
+def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, keep_safe_keys: bool = False) -> DataFrame:
     """One row per key (null-safe), the row with the lowest ``order`` winning.
 
     Written as a grouped ``min_by`` so the choice is deterministic and the work
     is combined map-side before the shuffle; a hot key therefore never moves
     more than one partial row per input partition. ``dropDuplicates`` would keep
-    an arbitrary row.
+    an arbitrary row. Grouping is on the null-safe stand-in columns; with
+    ``keep_safe_keys`` they stay in the result, so a following anti-join on
+    them reuses this shuffle.
     """
     cols = df.columns
-    rest = [c for c in cols if c not in keys]
-    best = F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
-    out = df.groupBy(*keys).agg(best.alias("_best"))
-    return out.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in rest]).select(*cols)
+    names = safe_key_names(keys)
+    best = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
+    out = with_safe_keys(df, keys).groupBy(*names).agg(best.alias("_best"))
+    picked = out.select(*names, *[F.col(f"_best.{c}").alias(c) for c in cols])
+    return picked if keep_safe_keys else picked.select(*cols)
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: Sequence[str] | None = None) -> Column:
@@ -72,13 +83,17 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def anti_join_new(incoming: DataFrame, stored_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key (null-safe, exact) is not in ``stored_keys``."""
-    right = stored_keys.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = incoming[k].eqNullSafe(right[f"_s_{k}"])
-        cond = c if cond is None else cond & c
-    return incoming.join(right, cond, "left_anti")
+    """Rows of ``incoming`` whose key (null-safe, exact) is not in ``stored_keys``.
+
+    The join is a plain equi-join on the null-safe stand-in columns, so an
+    ``incoming`` already partitioned on them (see ``dedup_first``) is not
+    shuffled again; only the stored keys move (or are broadcast when small).
+    """
+    names = safe_key_names(keys)
+    cols = [c for c in incoming.columns if c not in names]
+    left = with_safe_keys(incoming, keys)
+    right = with_safe_keys(stored_keys.select(*keys), keys).select(*names)
+    return left.join(right, names, "left_anti").select(*cols)
 
 
 def semi_join_stored(incoming: DataFrame, stored_keys: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -96,12 +96,16 @@ def keys_near(stored: DataFrame, batch: DataFrame, time_col: str) -> DataFrame:
 
 def new_observation_rows(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
     """First-seen snapshot rows whose (station, ts) key is not stored yet."""
-    return anti_join_new(dedup_first_observations(snapshots), stored.select(*OBS_KEYS), OBS_KEYS)
+    first = dedup_first(snapshots, OBS_KEYS, FIRST_SEEN, keep_safe_keys=True)
+    return anti_join_new(first, stored.select(*OBS_KEYS), OBS_KEYS).select("station", "ts", "level", "seq", "capture_hour")
 
 
 def new_forecast_rows(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
     """First-seen snapshot rows whose (place, valid_ts, issued_ts) key is not stored yet."""
-    return anti_join_new(dedup_first_forecasts(snapshots), stored.select(*FC_KEYS), FC_KEYS)
+    first = dedup_first(snapshots, FC_KEYS, FIRST_SEEN, keep_safe_keys=True)
+    return anti_join_new(first, stored.select(*FC_KEYS), FC_KEYS).select(
+        "place", "state", "level", "valid_ts", "issued_ts", "seq", "capture_hour"
+    )
 
 
 def ingest_report(
