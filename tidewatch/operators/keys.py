@@ -73,15 +73,6 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, kee
     return picked if keep_safe_keys else picked.select(*cols)
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: Sequence[str] | None = None) -> Column:
-    right_keys = list(right_keys or keys)
-    cond = None
-    for lk, rk in zip(keys, right_keys):
-        c = left[lk].eqNullSafe(right[rk])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def anti_join_new(incoming: DataFrame, stored_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``incoming`` whose key (null-safe, exact) is not in ``stored_keys``.
 
