@@ -98,3 +98,19 @@ def test_report_rounds_half_up_on_the_decimal_value(spark):
     assert tuple(row) == ("0.063", "31.03", "-0.100")
     card = spark.createDataFrame([("S", 3, 0.0625, 50.0, 1.0)], "station string, n long, rmse double, pct_over double, p97 double")
     assert tuple(scorecard_report(card).first()) == ("S", 3, "0.063", "50.00", "1.000")
+
+
+def test_export_round_trip_with_ordinal(spark, scratch):
+    import os
+
+    from tidewatch.plans.reports import export_errors
+
+    errors = forecast_errors(*_case(spark))
+    folder = os.path.join(scratch, "export")
+    back = export_errors(errors, folder, with_ordinal=True)
+    rows = back.collect()
+    assert sorted(tuple(r)[1:] for r in rows) == sorted(tuple(r) for r in errors.collect())
+    ba = sorted((r["row_ordinal"], r["valid_ts"], r["issued_ts"]) for r in rows if r["station"] == "Buenos  Aires")
+    assert [o for o, _, _ in ba] == [0, 1, 2]
+    assert [t for _, t, _ in ba] == sorted(t for _, t, _ in ba)
+    assert any(d.startswith("station=Buenos  Aires") for d in os.listdir(folder))

@@ -35,7 +35,10 @@ def fetch_one(url: str, timeout: float) -> tuple[int | None, str | None, str | N
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             body = resp.read().decode("utf-8", errors="replace")
-            return int(resp.status), body, None
+            # Schemes other than HTTP (file://, ftp://) carry no status; a
+            # completed read is a success there.
+            status = resp.status if resp.status is not None else 200
+            return int(status), body, None
     except urllib.error.HTTPError as exc:
         body = exc.read().decode("utf-8", errors="replace") if exc.fp is not None else None
         return int(exc.code), body, str(exc)
