@@ -8,18 +8,22 @@ safe: the ingest jobs anti-join against the store as it stands, so rows that
 did land are not appended again.
 
 A whole-store rewrite (used only by the null-level repair) writes a new
-generation folder and then points the store at it.
+generation folder and then records it as current.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
+from tidewatch.sources.markers import add_record, committed, read_records
+
 LEVEL_SCHEMA = StructType(
     [
         StructField("station", StringType(), True),
@@ -41,21 +45,16 @@ FORECAST_SCHEMA = StructType(
 LEVEL_KEYS = ("station", "ts")
 FORECAST_KEYS = ("place", "valid_ts", "issued_ts")
 
-_POINTER = "_CURRENT"
-
-
-def _local(path: str) -> str | None:
-    """Filesystem path of a local or mounted location, None for remote URIs."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return None if "://" in path else path
+_GENERATIONS = "_generations"
 
 
 @dataclass
 class ParquetStore:
-    """An insert-only table keyed by ``keys``; see the module notes."""
+    """An insert-only table keyed by ``keys``; see the module notes.
+
+    All bookkeeping goes through Spark (see ``tidewatch.sources.markers``), so
+    the root may be a local folder, HDFS or an object store.
+    """
 
     root: str
     schema: StructType
@@ -63,45 +62,40 @@ class ParquetStore:
     base: str | None = None
     time_col: str | None = None
 
-    def _generation(self) -> str | None:
-        local = _local(self.root)
-        if local is None:
-            return None
-        pointer = os.path.join(local, _POINTER)
-        if os.path.exists(pointer):
-            with open(pointer, encoding="utf-8") as fh:
-                return fh.read().strip() or None
-        return None
-
-    def _data_dir(self) -> str:
-        gen = self._generation()
+    def _generation(self, spark: SparkSession) -> str | None:
+        # Generation names sort by creation time; the newest committed one is current.
+        gens = [v for n, v in read_records(spark, os.path.join(self.root, _GENERATIONS)) if n == "generation" and v]
+        return max(gens) if gens else None
+
+    def _data_dir(self, spark: SparkSession) -> str:
+        gen = self._generation(spark)
         return os.path.join(self.root, gen) if gen else os.path.join(self.root, "data")
 
-    def _has_files(self, path: str) -> bool:
-        local = _local(path)
-        if local is None:
-            return True
-        for _, _, files in os.walk(local):
-            if any(f.endswith(".parquet") for f in files):
-                return True
-        return False
+    def _read_data(self, spark: SparkSession, data: str) -> DataFrame | None:
+        try:
+            return spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(data)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def ensure(self, spark: SparkSession) -> ParquetStore:
         """Create the store if absent: an empty first batch with the schema."""
-        data = self._data_dir()
-        if not self._has_files(data) and self.base is None:
+        data = self._data_dir(spark)
+        if self.base is None and self._read_data(spark, data) is None:
             spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(os.path.join(data, "batch-init"))
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored rows: base (unless rewritten) plus every committed batch."""
-        reader = spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        data = self._data_dir()
+        gen = self._generation(spark)
+        data = os.path.join(self.root, gen) if gen else os.path.join(self.root, "data")
         parts: list[DataFrame] = []
-        if self._generation() is None and self.base is not None:
+        if gen is None and self.base is not None:
             parts.append(spark.read.schema(self.schema).parquet(self.base))
-        if self._has_files(data):
-            parts.append(reader.parquet(data))
+        stored = self._read_data(spark, data)
+        if stored is not None:
+            parts.append(stored)
         if not parts:
             return spark.createDataFrame([], self.schema)
         out = parts[0]
@@ -111,7 +105,7 @@ class ParquetStore:
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> str:
         """Append ``rows`` as one new batch folder and return its path."""
-        path = os.path.join(self._data_dir(), f"batch-{batch_id or uuid.uuid4().hex}")
+        path = self.batch_path(rows.sparkSession, batch_id or uuid.uuid4().hex)
         # Rows sorted by key within each file give tight per-row-group min/max
         # statistics, so later key scans restricted to a time range skip most
         # of the store.
@@ -120,36 +114,34 @@ class ParquetStore:
         rows.select(*cols).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
         return path
 
-    def batch_path(self, batch_id: str) -> str:
-        return os.path.join(self._data_dir(), f"batch-{batch_id}")
+    def batch_path(self, spark: SparkSession, batch_id: str) -> str:
+        return os.path.join(self._data_dir(spark), f"batch-{batch_id}")
 
-    def has_batch(self, batch_id: str) -> bool:
+    def has_batch(self, spark: SparkSession, batch_id: str) -> bool:
         """Whether a batch of this id was committed (its folder has ``_SUCCESS``)."""
-        local = _local(self.batch_path(batch_id))
-        return local is not None and os.path.exists(os.path.join(local, "_SUCCESS"))
+        return committed(spark, self.batch_path(spark, batch_id))
 
     def read_batches(self, spark: SparkSession, prefix: str) -> DataFrame:
         """Rows of the committed batches whose id starts with ``prefix``."""
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.option("pathGlobFilter", "*.parquet").parquet(os.path.join(self._data_dir(), f"batch-{prefix}*"))
+        return reader.option("pathGlobFilter", "*.parquet").parquet(os.path.join(self._data_dir(spark), f"batch-{prefix}*"))
 
     def read_batch(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(path)
 
     def rewrite(self, rows: DataFrame) -> str:
-        """Replace the whole content by ``rows`` as a new generation."""
-        local = _local(self.root)
-        if local is None:
-            raise ValueError("store rewrite needs a local or mounted store root")
-        gen = f"gen-{uuid.uuid4().hex[:12]}"
+        """Replace the whole content by ``rows`` as a new generation.
+
+        The generation's data is written first; the store moves to it only
+        when its record commits, so an interrupted rewrite leaves the store
+        as it was.
+        """
+        spark = rows.sparkSession
+        gen = f"gen-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
             os.path.join(self.root, gen, "batch-0")
         )
-        os.makedirs(local, exist_ok=True)
-        tmp = os.path.join(local, f".{_POINTER}.{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(gen)
-        os.replace(tmp, os.path.join(local, _POINTER))
+        add_record(spark, os.path.join(self.root, _GENERATIONS), "generation", gen)
         return gen
 
 

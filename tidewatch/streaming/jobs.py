@@ -66,10 +66,10 @@ def read_snapshot_stream(spark: SparkSession, folder: str, schema: StructType, f
 def _store_fold(spark: SparkSession, store: ParquetStore, tag: str, new_rows: Callable[[DataFrame, DataFrame], DataFrame]):
     def fold(batch: DataFrame, batch_id: int) -> None:
         bid = f"{tag}-{batch_id:08d}"
-        if store.has_batch(bid):
+        if store.has_batch(spark, bid):
             return
         rows = new_rows(batch, keys_near(store.read(spark), batch, store.time_col))
-        rows.select(*[f.name for f in store.schema.fields]).write.mode("overwrite").parquet(store.batch_path(bid))
+        rows.select(*[f.name for f in store.schema.fields]).write.mode("overwrite").parquet(store.batch_path(spark, bid))
 
     return fold
 
@@ -156,7 +156,7 @@ def stream_backfill_observations(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         bid = f"{tag}-{batch_id:08d}"
-        if store.has_batch(bid):
+        if store.has_batch(spark, bid):
             return
         typed = type_history(batch).where(F.col("ok")).select("source_file", "station", "ts", "level")
         new = anti_join_new(typed, store.read(spark).select(*LEVEL_KEYS), list(LEVEL_KEYS))
@@ -169,7 +169,7 @@ def stream_backfill_observations(
             staged = staged.where(F.lit(False))
         kept = staged.drop("_n")
         kept.write.mode("overwrite").parquet(os.path.join(inserted_dir, bid))
-        kept.select("station", "ts", "level").write.mode("overwrite").parquet(store.batch_path(bid))
+        kept.select("station", "ts", "level").write.mode("overwrite").parquet(store.batch_path(spark, bid))
 
     run_available(stream, fold, checkpoint)
     return spark.read.schema("station string, ts timestamp_ntz, level double, source_file string").option(
