@@ -73,3 +73,19 @@ def test_scoring_plan_is_all_jvm_and_partitioned(spark):
         assert "Python" not in plan and "ArrowEval" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "SinglePartition" not in plan
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=50), min_size=1, max_size=60), st.integers(min_value=1, max_value=7))
+def test_running_offsets_match_a_plain_prefix_sum(spark, counts, slices):
+    from tidewatch.operators.numbering import running_offsets
+
+    # Sparse, unordered page ids, so slices are uneven.
+    ids = [i * 7 + (i % 3) for i in range(len(counts))][::-1]
+    df = spark.createDataFrame(list(zip(ids, counts)), "page_id long, n long")
+    got = {r["page_id"]: r["_off"] for r in running_offsets(df, "page_id", "n", slices=slices).collect()}
+    want, acc = {}, 0
+    for pid, n in sorted(zip(ids, counts)):
+        want[pid] = acc
+        acc += n
+    assert got == want
