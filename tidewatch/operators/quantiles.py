@@ -6,14 +6,16 @@ make that task the bottleneck or fail it. ``exact_quantile`` instead:
 
 1. splits each group's values into fixed-width value bins and shuffles on
    (group, bin), so a hot group is spread over many tasks;
-2. ranks values inside each bin with a window and keeps one summary row per
-   (group, bin) with its count;
-3. turns the small bin summary into each bin's starting rank per group;
-4. keeps only the rows whose global rank is one of the two order statistics
-   needed, and interpolates linearly at rank ``q * (n - 1)``.
+2. counts each (group, bin) with a map-side combined aggregate;
+3. turns the small bin summary into each bin's starting rank per group and
+   finds the (at most two) bins holding the ranks ``floor`` and ``ceil`` of
+   ``q * (n - 1)``;
+4. collapses the rows of those bins to distinct values with counts, ranks the
+   distinct values, and interpolates linearly between the two order
+   statistics.
 
 The projected input rows are checkpointed (eagerly, into the shared
-checkpoint folder) because the rank pass and the bin summary both read them:
+checkpoint folder) because the bin summary and the rank pass both read them:
 the input, usually a chain of joins and windows, is computed once, and the
 lineage below the quantile is cut.
 """
@@ -61,17 +63,14 @@ def exact_quantile(
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
     part = [*keys, "_bin"]
-    in_bin = Window.partitionBy(*part)
-    ranked = rows.select(
-        "*",
-        F.row_number().over(in_bin.orderBy("_v")).alias("_rn"),
-        F.count(F.lit(1)).over(in_bin).alias("_bin_n"),
-        *[F.sum(f"_x_{name}").over(in_bin).alias(f"_bs_{name}") for name in extra_sums],
+    bins = rows.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_bin_n"),
+        *[F.sum(f"_x_{name}").alias(f"_bs_{name}") for name in extra_sums],
     )
-    bins = ranked.where(F.col("_rn") == 1).select(*part, "_bin_n", *[f"_bs_{name}" for name in extra_sums])
     by_group = Window.partitionBy(*keys)
     starts = bins.select(
         *part,
+        "_bin_n",
         (F.sum("_bin_n").over(by_group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_bin_n")).alias(
             "_start"
         ),
@@ -80,18 +79,37 @@ def exact_quantile(
     rank = F.lit(q) * (F.col("_n") - 1)
     lo = F.floor(rank)
     hi = F.ceil(rank)
-    with_rank = ranked.join(starts, part, "inner").select(
+
+    def in_range(r: Column) -> Column:
+        return (r >= F.col("_start")) & (r < F.col("_start") + F.col("_bin_n"))
+
+    targets = starts.where(in_range(lo) | in_range(hi)).select(
+        *part, "_start", lo.alias("_lo"), hi.alias("_hi"), (rank - lo).alias("_frac")
+    )
+    # Only the (at most two) bins holding the needed ranks are ranked, and their
+    # rows are first collapsed to distinct values with counts.
+    values = (
+        rows.join(targets.select(*part), part, "left_semi")
+        .groupBy(*part, "_v")
+        .agg(F.count(F.lit(1)).alias("_vn"))
+    )
+    before = Window.partitionBy(*part).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.join(targets, part, "inner").select(
         *keys,
         "_v",
-        (F.col("_start") + F.col("_rn") - 1).alias("_r"),
-        lo.alias("_lo"),
-        hi.alias("_hi"),
-        (rank - lo).alias("_frac"),
+        "_lo",
+        "_hi",
+        "_frac",
+        (F.col("_start") + F.sum("_vn").over(before) - F.col("_vn")).alias("_first"),
+        "_vn",
     )
-    picked = with_rank.where((F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_hi")))
-    qv = picked.groupBy(*keys).agg(
-        F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
+
+    def covers(r: str) -> Column:
+        return (F.col(r) >= F.col("_first")) & (F.col(r) < F.col("_first") + F.col("_vn"))
+
+    qv = ranked.where(covers("_lo") | covers("_hi")).groupBy(*keys).agg(
+        F.max(F.when(covers("_lo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(covers("_hi"), F.col("_v"))).alias("_vhi"),
         F.first("_frac").alias("_frac"),
     )
     totals = bins.groupBy(*keys).agg(
