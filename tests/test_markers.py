@@ -33,3 +33,13 @@ def test_store_under_a_uri_root_appends_and_rewrites(spark, scratch):
     assert [tuple(r) for r in store.read(spark).collect()] == [("A", T0, 1.0)]
     store.rewrite(store.read(spark).withColumn("level", F.col("level") + 1))
     assert [r["level"] for r in store.read(spark).collect()] == [2.0]
+
+
+def test_store_read_can_leave_out_one_batch(spark, scratch):
+    store = level_store(os.path.join(scratch, "levels")).ensure(spark)
+    schema = "station string, ts timestamp_ntz, level double"
+    store.append(spark.createDataFrame([("A", T0, 1.0)], schema), "s-00000001")
+    store.append(spark.createDataFrame([("B", T0, 2.0), ("C", None, None)], schema), "s-00000002")
+    assert store.read(spark).count() == 3
+    assert sorted(r["station"] for r in store.read(spark, without_batch="s-00000002").collect()) == ["A"]
+    assert store.read(spark, without_batch="s-0000000").count() == 3

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from tidewatch.sources.markers import add_record, committed, read_records
@@ -86,14 +87,21 @@ class ParquetStore:
             spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(os.path.join(data, "batch-init"))
         return self
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All stored rows: base (unless rewritten) plus every committed batch."""
+    def read(self, spark: SparkSession, *, without_batch: str | None = None) -> DataFrame:
+        """All stored rows: base (unless rewritten) plus every committed batch.
+
+        ``without_batch`` leaves out the files of one batch, so a batch that is
+        being recomputed is compared with the store as it stood before it.
+        """
         gen = self._generation(spark)
         data = os.path.join(self.root, gen) if gen else os.path.join(self.root, "data")
         parts: list[DataFrame] = []
         if gen is None and self.base is not None:
             parts.append(spark.read.schema(self.schema).parquet(self.base))
         stored = self._read_data(spark, data)
+        if stored is not None and without_batch is not None:
+            own = F.col("_metadata.file_path").contains(f"/batch-{without_batch}/")
+            stored = stored.where(~own).select(*[f.name for f in self.schema.fields])
         if stored is not None:
             parts.append(stored)
         if not parts:

@@ -68,7 +68,9 @@ def _store_fold(spark: SparkSession, store: ParquetStore, tag: str, new_rows: Ca
         bid = f"{tag}-{batch_id:08d}"
         if store.has_batch(spark, bid):
             return
-        rows = new_rows(batch, keys_near(store.read(spark), batch, store.time_col))
+        # Compared with the store without this batch's own files, so a retry
+        # after a torn commit recomputes the whole batch before overwriting it.
+        rows = new_rows(batch, keys_near(store.read(spark, without_batch=bid), batch, store.time_col))
         rows.select(*[f.name for f in store.schema.fields]).write.mode("overwrite").parquet(store.batch_path(spark, bid))
 
     return fold
@@ -159,7 +161,7 @@ def stream_backfill_observations(
         if store.has_batch(spark, bid):
             return
         typed = type_history(batch).where(F.col("ok")).select("source_file", "station", "ts", "level")
-        new = anti_join_new(typed, store.read(spark).select(*LEVEL_KEYS), list(LEVEL_KEYS))
+        new = anti_join_new(typed, store.read(spark, without_batch=bid).select(*LEVEL_KEYS), list(LEVEL_KEYS))
         staged = new.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("station", "ts"))).checkpoint(eager=True)
         repeated = staged.where(F.col("_n") > 1)
         if not repeated.isEmpty():
