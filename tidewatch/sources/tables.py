@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,7 +51,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if jdir.isDefined():
         path = jdir.get()
         return path[len("file:") :] if path.startswith("file:") else path
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="tidewatch-")
     sc.setCheckpointDir(path)
