@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -39,3 +39,8 @@ def count_characters(text: Column, characters: str) -> Column:
 def total(values: Column) -> Column:
     """Sum of an array of longs."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v)
+
+
+def broadcast_if_small(frame: DataFrame, most_rows: int) -> DataFrame:
+    """The frame marked for broadcast if it is counted to have ``most_rows`` rows at most, else as it is."""
+    return F.broadcast(frame) if frame.limit(most_rows + 1).count() <= most_rows else frame
