@@ -142,6 +142,12 @@ def ablation_report(ledger: DataFrame, policies: tuple[Policy, ...] = POLICIES)
     )
 
 
+def keep_good_documents(docs: DataFrame, policy: Policy = POLICIES[-1]) -> DataFrame:
+    """The rows of ``docs`` that the policy keeps, with all their columns."""
+    ledger = quality_ledger(docs.select(F.struct("*").alias("doc"), "text"))
+    return ledger.where(passes(policy)).select("doc.*")
+
+
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failure bits and the newest policy's verdict for every document."""
     ledger = quality_ledger(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.components import connected_components
+from tidewatch.llm.text import broadcast_if_small
 from tidewatch.sources.tables import ensure_checkpoint_dir, read_table
 
 PARTS = 4
 #: Fingerprints of one tile that are held while others are compared with them.
 TILE = 4096
+#: Up to this many documents to drop are joined by broadcast.
+BROADCAST_ROWS = 500_000
 SEED = 42
 
 
@@ -112,35 +115,40 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[p
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, fingerprint, component_id, group_root``.
+    """One row per row of ``docs``: ``doc_id, text_hash, fingerprint, component_id, group_root, is_first``.
 
     Documents are in one component if a chain of links of at most ``radius``
     differing bits joins them. ``component_id`` is the smallest id of the
     component (null if all its ids are null) and ``group_root`` its smallest
-    fingerprint. Null, empty and blank texts share fingerprint 0. Copies meet as
-    one fingerprint, so their number adds no comparisons.
+    fingerprint. ``is_first`` marks the row with that id, of equal ids the one with the
+    smallest ``text_hash``. Null, empty and blank texts share fingerprint 0. Copies
+    meet as one fingerprint, so their number adds no comparisons.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")).checkpoint()
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), fingerprint(text, shingle_words).alias("fingerprint")).checkpoint()
+    row_order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    distinct = rows.groupBy("fingerprint").agg(F.min(row_order).alias("least")).checkpoint()
     roots = connected_components(close_fingerprints(distinct.select("fingerprint"), radius))
-    linked = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("group_root"))
-    least = linked.groupBy("group_root").agg(F.min("least_id").alias("component_id"))
-    groups = linked.join(least, "group_root").select("fingerprint", "component_id", "group_root")
-    return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "group_root")
+    linked = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("group_root"))
+    least = linked.groupBy("group_root").agg(F.min("least").alias("first"))
+    groups = linked.drop("least").join(least, "group_root")
+    is_first = (F.col("first") == row_order.alias("row")) | (F.col("doc_id").isNull() & F.col("first.last") & (F.col("text_hash") == F.col("first.text_hash")))
+    return rows.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", F.col("first.doc_id").alias("component_id"), "group_root", F.coalesce(is_first, F.lit(False)).alias("is_first"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """The document with the smallest ``doc_id`` of each near-duplicate group, all columns kept.
 
-    Ids that are null come last. Of repeated rows one stays.
+    Ids that are null come last. Of rows that repeat both id and text one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    first = groups.groupBy("group_root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "fingerprint")).alias("k"))
-    keepers = first.select(F.col("k.doc_id").alias("keep_id"), F.col("k.fingerprint").alias("keep_print"))
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    kept = rows.join(keepers, F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("fingerprint") == F.col("keep_print")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "fingerprint"]).select("doc.*")
+    groups = near_duplicate_groups(docs, shingle_words, radius).checkpoint()
+    others = groups.where(~F.col("is_first")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    kept = rows.join(broadcast_if_small(others, BROADCAST_ROWS), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_anti")
+    if not groups.where("is_first").groupBy("group_root").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text_hash"])
+    return kept.select("doc.*")
 
 
 def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

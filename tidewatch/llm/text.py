@@ -44,3 +44,59 @@ def total(values: Column) -> Column:
 def broadcast_if_small(frame: DataFrame, most_rows: int) -> DataFrame:
     """The frame marked for broadcast if it is counted to have ``most_rows`` rows at most, else as it is."""
     return F.broadcast(frame) if frame.limit(most_rows + 1).count() <= most_rows else frame
+
+
+def running_totals(values: Column, width: int = 64) -> Column:
+    """Sums of an array of longs up to each element, itself included.
+
+    Sums are taken in slices of ``width`` first, so long arrays cost little more than short ones.
+    """
+    n_slices = ((F.size(values) - 1) / width).cast("int")
+    slices = F.transform(F.sequence(F.lit(0), n_slices), lambda k: F.slice(values, k * width + 1, F.lit(width)))
+
+    def joined(parts: Column) -> Column:
+        def within(part: Column, before: Column) -> Column:
+            return F.transform(part, lambda _, i: before + total(F.slice(part, F.lit(1), i + 1)))
+
+        return let(F.transform(parts, total), lambda sums: F.flatten(F.transform(parts, lambda p, k: let(total(F.slice(sums, F.lit(1), k)), lambda b: within(p, b)))))
+
+    return let(slices, joined)
+
+
+def find_matches(text: Column, pattern: str, group: int = 0, context: int = 0) -> Column:
+    """Leftmost non-overlapping matches: an array of ``start, end, found, part, before, after``.
+
+    Positions are code points, the end exclusive. ``part`` is the text of
+    ``group``; ``before`` and ``after`` are up to ``context`` characters around
+    the match, up to the neighbouring matches. The text is split at the matches, so the
+    lengths of the pieces give all positions in one pass over the text.
+    """
+
+    def placed(v: Column) -> Column:
+        steps = F.transform(v["found"], lambda m, i: (F.length(F.get(v["gaps"], i)) + F.length(m)).cast("long"))
+
+        def match(ends: Column) -> Column:
+            return F.transform(
+                v["found"],
+                lambda m, i: F.struct(
+                    (F.get(ends, i) - F.length(m)).alias("start"),
+                    F.get(ends, i).alias("end"),
+                    m.alias("found"),
+                    (F.get(v["parts"], i) if group else m).alias("part"),
+                    F.right(F.get(v["gaps"], i), F.lit(context)).alias("before"),
+                    F.left(F.get(v["gaps"], i + 1), F.lit(context)).alias("after"),
+                ),
+            )
+
+        return let(running_totals(steps), match)
+
+    pieces = [F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")]
+    if group:
+        pieces.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("parts"))
+    none = F.array().cast("array<struct<start:long,end:long,found:string,part:string,before:string,after:string>>")
+    return F.when(text.rlike(pattern), let(F.struct(*pieces), placed)).otherwise(none)
+
+
+def write_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas in the order of the array."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
