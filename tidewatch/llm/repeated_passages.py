@@ -3,12 +3,12 @@
 Wanted is every stretch of ``length`` bytes that also starts anywhere else. All
 such stretches that are equal share an anchor: the smallest hash of a few bytes
 near their beginning, and what follows it. Documents are first compared by these
-keys, which are few. Where all that surrounds a key is equal too, the stretches
-are repeated as a whole. Where it differs, the surroundings are gathered by key,
-and each task builds the run-length Burrows-Wheeler transform of what it holds:
-match lengths are computed at the ends of runs only and follow from there for
-all other places in the text. Keys with more occurrences than an index should
-hold are compared stretch by stretch, by hash, so that no task holds them all.
+keys, which are few. Where all that surrounds a key occurs twice, all its stretches are
+repeated. Where a key has several surroundings, one copy of each is gathered by
+key, and each task builds the run-length Burrows-Wheeler transform of what it
+holds: match lengths are computed at the ends of runs only and follow from there
+for all other places in the text. Keys with more surroundings than an index
+should hold are compared stretch by stretch, by hash, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -26,15 +26,13 @@ from tidewatch.sources.tables import read_table, work_root
 
 #: Bytes whose hash can make them an anchor.
 ANCHOR_BYTES = 16
-#: Starts among which the anchor of a stretch is chosen.
-ANCHOR_STARTS = 128
-#: Keys with more occurrences than this aren't indexed in one task.
+#: Keys with more different surroundings than this aren't indexed in one task.
 MOST_INDEXED = 2048
 #: Bytes of surroundings in one index.
 INDEX_BYTES = 1 << 20
 #: Starts whose hashes are held at a time.
 CHUNK = 1 << 19
-BROADCAST_ROWS = 300_000
+BROADCAST_ROWS = 200_000
 
 #: Odd factors of two polynomial hashes modulo 2 to the power of 64.
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -85,15 +83,17 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[t
 
     ``data`` holds texts one after another and ``ends`` the end of the text at
     each byte. ``key`` hashes the bytes from the anchor on that all stretches
-    of the run contain, ``content`` all bytes that any of them contains.
+    of the run contain, ``content`` all bytes that any of them contains. The
+    anchor is chosen among the places in the first half of a stretch.
     """
+    choices = length // 2
     for at in range(0, len(data) - length + 1, CHUNK):
         part = data[at : at + CHUNK + length - 1]
         h = RollingHash(part)
         n_starts = len(part) - length + 1
-        small = h.of(np.arange(n_starts + ANCHOR_STARTS - 1), ANCHOR_BYTES)
+        small = h.of(np.arange(n_starts + choices - 1), ANCHOR_BYTES)
         # The place in the low bits makes the leftmost of equal hashes the anchor.
-        anchor = _sliding_minimum((small & ~np.uint64(CHUNK * 2 - 1)) | np.arange(len(small), dtype=np.uint64), ANCHOR_STARTS)
+        anchor = _sliding_minimum((small & ~np.uint64(CHUNK * 2 - 1)) | np.arange(len(small), dtype=np.uint64), choices)
         anchor = (anchor & np.uint64(CHUNK * 2 - 1)).astype(np.int64)
         starts = np.arange(n_starts)
         inside = ends[at : at + n_starts] - at - starts >= length
@@ -101,7 +101,7 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[t
         first = np.flatnonzero(new)
         n = np.diff(np.r_[first, n_starts])
         first, n = first[inside[first]], n[inside[first]]
-        yield first + at, n, h.of(anchor[first], length - ANCHOR_STARTS + 1), h.of(first, n + length - 1) ^ (n.astype(np.uint64) << np.uint64(48))
+        yield first + at, n, h.of(anchor[first], length - choices + 1), h.of(first, n + length - 1) ^ (n.astype(np.uint64) << np.uint64(48))
 
 
 def match_lengths(texts: list[bytes]) -> np.ndarray:
@@ -126,16 +126,20 @@ def match_lengths(texts: list[bytes]) -> np.ndarray:
 
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Suffix array by doubling: suffixes are ordered by ever longer beginnings."""
-    n = len(symbols)
-    rank, known = symbols, 1
+    n, rank, known = len(symbols), symbols, 1
     while True:
-        later = np.zeros(n, np.int64)
-        later[: n - known] = rank[known:] + 1
-        key = rank * (max(int(rank.max()), n) + 2) + later
-        order = np.argsort(key, kind="stable")
+        top = int(rank.max()) + 2
+        # As many known beginnings side by side as fit 62 bits.
+        n_parts = max(2, int(62 / np.log2(top)))
+        key = np.zeros(n, np.int64)
+        for k in range(n_parts):
+            key *= top
+            key[: max(0, n - k * known)] += rank[k * known :] + 1
+        order = np.argsort(key)
+        ordered = key[order]
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.r_[0, key[order][1:] != key[order][:-1]])
-        known *= 2
+        rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
+        known *= n_parts
         if rank[order[-1]] == n - 1:
             return order
 
@@ -163,16 +167,20 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     docs.mapInArrow(_runs(length), schema).write.parquet(runs_path)
     runs = spark.read.schema(schema).parquet(runs_path)
 
-    by_content = runs.groupBy("key", "content").agg(F.count("*").alias("n_here"))
-    by_key = by_content.groupBy("key").agg(F.sum("n_here").alias("n_runs"), F.count("*").alias("n_contents"))
-    shared = runs.join(broadcast_if_small(by_key.where("n_runs > 1").checkpoint(), BROADCAST_ROWS), "key").select("doc_id", "t", "first", "n", "key", "n_runs", "n_contents")
-    shared_path = f"{work_root(spark)}/passage-shared-{uuid.uuid4().hex}"
-    shared.write.parquet(shared_path)
-    shared = spark.read.parquet(shared_path)
-
-    whole = shared.where("n_contents = 1").select("doc_id", "t", "first", "n")
-    open_runs = shared.where("n_contents > 1").groupBy("doc_id", "t").agg(F.collect_list(F.struct("first", "n", "key", (F.col("n_runs") > MOST_INDEXED).alias("hot"))).alias("runs"))
-    texts = _with_rows(docs, open_runs.checkpoint(), "inner").select("doc_id", "t", "data", "runs")
+    # Any one run stands for all that are equal to it.
+    one = [F.first(c).alias(c) for c in ("doc_id", "t", "first", "n")]
+    by_content = runs.groupBy("key", "content").agg(F.count("*").alias("n_here"), *one)
+    by_key = by_content.groupBy("key").agg(F.sum("n_here").alias("n_runs"), F.count("*").alias("n_contents")).where("n_runs > 1")
+    contents_path = f"{work_root(spark)}/passage-contents-{uuid.uuid4().hex}"
+    by_content.join(by_key, "key").write.parquet(contents_path)
+    contents = spark.read.parquet(contents_path)
+
+    # Copied contents grow with the corpus, so this join is by shuffle at every size.
+    copied = contents.where("n_here > 1").select("key", "content").hint("merge")
+    whole = runs.join(copied, ["key", "content"]).select("doc_id", "t", "first", "n")
+    one = F.struct("first", "n", "key", (F.col("n_contents") > MOST_INDEXED).alias("hot"))
+    several = contents.where("n_contents > 1").groupBy("doc_id", "t").agg(F.collect_list(one).alias("runs")).checkpoint()
+    texts = _with_rows(docs, several, "inner").select("doc_id", "t", "data", "runs")
     around = texts.select("doc_id", "t", F.inline(F.filter("runs", lambda r: ~r["hot"])), "data")
     around = around.select("doc_id", "t", "first", "n", "key", F.expr(f"substring(data, cast(first as int) + 1, n + {length - 1})").alias("bytes"))
     indexed = around.repartition("key").sortWithinPartitions("key").mapInArrow(_indexed(length), "doc_id long, t long, first long, n int")
@@ -258,37 +266,47 @@ def cut_repeated_passages(docs: DataFrame, length: int) -> DataFrame:
     All stretches are judged on the input. ``kept`` is what remains, as bytes.
     Null and short texts lose nothing; rows that repeat lose all repeated parts alike.
     """
-    if length < 2 * ANCHOR_STARTS:
-        raise ValueError(f"passages must have {2 * ANCHOR_STARTS} bytes or more")
+    if length < 4 * ANCHOR_BYTES:
+        raise ValueError(f"passages must have {4 * ANCHOR_BYTES} bytes or more")
     data = F.coalesce("text", F.lit("")).cast("binary")
     docs = docs.select("doc_id", data.alias("data")).select("doc_id", F.xxhash64("data").alias("t"), "data")
-    found = repeated_starts(docs, length).groupBy("doc_id", "t").agg(F.collect_list(F.struct("first", "n")).alias("runs")).checkpoint()
-    rows = _with_rows(docs, found, "left").select("doc_id", "data", "runs.first", "runs.n")
-    return rows.mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    found = repeated_starts(docs, length).groupBy("doc_id", "t").agg(F.collect_list("first").alias("first"), F.collect_list("n").alias("n"))
+    spans = found.mapInArrow(_merged(length), "doc_id long, t long, edges array<long>").checkpoint()
+    rows = _with_rows(docs, spans, "left").select("doc_id", "data", "edges")
+    return rows.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+
 
+def _merged(length: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """Starts and ends of the removed parts, in order, from all runs of a text."""
 
-def _cut(length: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for data, first, n in zip(batch.column(1), batch.column(2), batch.column(3)):
-                data, gone = data.as_py(), []
-                if first.is_valid:
-                    lo = np.array(first.as_py(), np.int64)
-                    hi = lo + np.array(n.as_py()) + length - 1
-                    order = np.argsort(lo)
-                    lo, hi = lo[order], np.maximum.accumulate(hi[order])
-                    new = np.r_[True, lo[1:] > hi[:-1]]
-                    gone = list(zip(lo[new].tolist(), hi[np.r_[new[1:], True]].tolist()))
-                edges = [0, *(x for g in gone for x in g), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])) if gone else data
-                out.append((len(data), len(data) - len(kept), len(gone), kept))
-            columns = [pa.array(v, t) for v, t in zip(zip(*out), [pa.int64()] * 3 + [pa.binary()])] if out else [pa.array([], t) for t in [pa.int64()] * 3 + [pa.binary()]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            edges = []
+            for first, n in zip(batch.column(2), batch.column(3)):
+                lo = first.values.to_numpy()
+                hi = lo + n.values.to_numpy() + length - 1
+                order = np.argsort(lo)
+                lo, hi = lo[order], np.maximum.accumulate(hi[order])
+                new = np.r_[True, lo[1:] > hi[:-1]]
+                edges.append(np.c_[lo[new], hi[np.r_[new[1:], True]]].ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(edges, pa.list_(pa.int64()))], names=["doc_id", "t", "edges"])
 
     return run
 
 
+def _cut(batches: Batches) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    for batch in batches:
+        out = []
+        for data, removed in zip(batch.column(1), batch.column(2)):
+            data, removed = data.as_py(), removed.as_py() or []
+            edges = [0, *removed, len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            out.append((len(data), len(data) - len(kept), len(removed) // 2, kept))
+        columns = [pa.array([row[k] for row in out], t) for k, t in enumerate(types)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut all passages of 400 bytes that occur twice or more in all documents."""
     cut = cut_repeated_passages(read_table(spark, tables_dir, "documents"), length=400)
