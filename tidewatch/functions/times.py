@@ -52,13 +52,13 @@ def parse_iso_wall_clock(col: Column) -> Column:
 
 
 def floor_hour(col: Column) -> Column:
-    """Floor a wall-clock time to the start of its hour."""
-    return F.date_trunc("hour", col).cast("timestamp_ntz")
+    """Floor a wall-clock time to the start of its hour, in any session time zone."""
+    return capture_hour_start(capture_hour_label(col))
 
 
 def capture_hour_label(col: Column) -> Column:
     """Snapshot label ``YYYY-MM-DD_HH`` of a capture time."""
-    return F.date_format(col, "yyyy-MM-dd_HH")
+    return F.replace(F.substring(col.cast("string"), 1, 13), F.lit(" "), F.lit("_"))
 
 
 def capture_hour_start(label: Column) -> Column:

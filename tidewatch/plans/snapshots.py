@@ -86,12 +86,14 @@ def keys_near(stored: DataFrame, batch: DataFrame, time_col: str) -> DataFrame:
 
     Only such stored keys can match the batch, and the range is pushed into the
     store scan as a literal filter, so Parquet skips row groups (and files) of
-    other periods. The range is one small aggregate over the batch.
+    other periods. The range is one small aggregate over the batch. Its bounds
+    travel as text: a Python datetime would be shifted by the difference between
+    the time zones of Python and of the session.
     """
-    lo, hi = batch.agg(F.min(time_col), F.max(time_col)).first()
+    lo, hi = batch.agg(F.min(time_col).cast("string"), F.max(time_col).cast("string")).first()
     if lo is None:
         return stored.where(F.col(time_col).isNull())
-    return stored.where(F.col(time_col).between(F.lit(lo), F.lit(hi)) | F.col(time_col).isNull())
+    return stored.where(F.col(time_col).between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")) | F.col(time_col).isNull())
 
 
 def new_observation_rows(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
