@@ -1,6 +1,6 @@
 """Find licence notices paragraph by paragraph with a trained classifier.
 
-A logistic regression over hashed word one- and two-grams tells the licence
+A logistic regression over word one- and two-grams tells the licence
 families from ordinary text. A paragraph counts as unknown unless its family's
 probability is above what nearly all held-out ordinary paragraphs reach. What
 remains must also resemble a template of the predicted family.
@@ -12,7 +12,7 @@ import random
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +59,8 @@ ORDINARY = (
     "The common use of source material is subject to the following conditions",
     "All copies of the book were sold by the publisher",
 )
-#: Hash buckets of the word n-grams.
-FEATURES = 1 << 16
+#: Training rows that must hold a word n-gram before it counts as a feature.
+LEAST_ROWS = 3
 #: Variants of each template in the training rows.
 VARIANTS = 40
 #: At most this many paragraphs of the corpus are training rows, as ordinary text.
@@ -76,14 +76,23 @@ def word_pairs(tokens: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, words``: every line with a word, numbered from 0 over all lines."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", plain_words(F.col("line")).alias("words")).where(F.size("words") > 0)
+    """``doc_id, paragraph, words``: every line with a word, numbered from 0 over all lines.
+
+    The words are made before the lines become rows, so that no later filter makes them again.
+    """
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), plain_words)
+    return docs.select("doc_id", F.posexplode(lines).alias("paragraph", "words")).where(F.size("words") > 0)
+
+
+def sample_paragraphs(docs: DataFrame, most: int, seed: int) -> DataFrame:
+    """``words`` of up to ``most`` lines that have any, drawn from all documents by hash."""
+    lines = docs.select(F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
+    drawn = lines.orderBy(F.xxhash64(F.lit(seed), "line")).limit(most)
+    return drawn.select(plain_words(F.col("line")).alias("words"))
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    grams = rows.withColumn("grams", F.concat("words", word_pairs(F.col("words"))))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams).drop("grams")
+def with_grams(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("grams", F.concat("words", word_pairs(F.col("words"))))
 
 
 def resemblance(tokens: Column) -> Column:
@@ -101,6 +110,7 @@ def resemblance(tokens: Column) -> Column:
 class LicenceModel:
     """A fitted classifier and the least probability at which a family counts."""
 
+    grams: CountVectorizerModel
     classifier: LogisticRegressionModel
     least_probability: float
 
@@ -113,7 +123,7 @@ def train_licence_model(docs: DataFrame, seed: int = 7) -> LicenceModel:
     set the least probability.
     """
     spark, rng = docs.sparkSession, random.Random(seed)
-    ordinary = paragraphs(docs).orderBy(F.xxhash64(F.lit(seed), "words")).limit(ORDINARY_SAMPLE)
+    ordinary = sample_paragraphs(docs, ORDINARY_SAMPLE, seed)
     ordinary = ordinary.where(F.array_max(resemblance(F.col("words"))) < 0.5).select("words", F.lit(len(FAMILIES)).alias("label")).checkpoint()
     filler = [w for row in ordinary.limit(200).collect() for w in row.words[:20]] or ["text"]
     rows = []
@@ -125,17 +135,22 @@ def train_licence_model(docs: DataFrame, seed: int = 7) -> LicenceModel:
                 rows.append((some() + [w for w in tokens if rng.random() > 0.05] + some(), label))
     examples = spark.createDataFrame(rows, "words array<string>, label int")
     held_out = F.pmod(F.xxhash64("words"), F.lit(5)) == 0
-    training = with_features(examples.union(ordinary.where(~held_out))).coalesce(1).cache()
-    classifier = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial").fit(training)
+    training = with_grams(examples.union(ordinary.where(~held_out))).coalesce(1).cache()
+    grams = CountVectorizer(binary=True, minDF=LEAST_ROWS, inputCol="grams", outputCol="features").fit(training)
+    classifier = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial").fit(grams.transform(training))
     training.unpersist()
-    best = _classified(with_features(ordinary.where(held_out)), classifier).agg(F.percentile("probability", F.lit(HELD_BACK))).first()[0]
-    return LicenceModel(classifier, max(0.5, best or 0.0))
+    model = LicenceModel(grams, classifier, 0.5)
+    best = classified(ordinary.where(held_out), model).agg(F.percentile("probability", F.lit(HELD_BACK))).first()[0]
+    return LicenceModel(grams, classifier, max(0.5, best or 0.0))
 
 
-def _classified(rows: DataFrame, classifier: LogisticRegressionModel) -> DataFrame:
+def classified(rows: DataFrame, model: LicenceModel) -> DataFrame:
     """Add the likeliest family's number and its probability; being unknown competes, too."""
-    classifier = classifier.copy().setProbabilityCol("_p").setRawPredictionCol("").setPredictionCol("")
-    scored = classifier.transform(rows).withColumn("_families", F.slice(vector_to_array("_p"), 1, len(FAMILIES))).drop("_p", "features")
+    classifier = model.classifier.copy().setProbabilityCol("_p").setRawPredictionCol("").setPredictionCol("")
+    scored = classifier.transform(model.grams.transform(with_grams(rows)))
+    # Made by a generator, the probabilities are computed once and not again in each filter on them.
+    families = F.explode(F.array(F.slice(vector_to_array("_p"), 1, len(FAMILIES))))
+    scored = scored.select(*rows.columns, families.alias("_families"))
     scored = scored.withColumn("probability", F.array_max("_families"))
     return scored.withColumn("family", (F.array_position("_families", F.col("probability")) - 1).cast("int")).drop("_families")
 
@@ -146,7 +161,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     A paragraph is a line of the text. ``docs`` has ``doc_id, text``; other columns are not
     used. Null and empty texts have no paragraphs; repeated rows give repeated results.
     """
-    likely = _classified(with_features(paragraphs(docs)), model.classifier).where(F.col("probability") > model.least_probability)
+    likely = classified(paragraphs(docs), model).where(F.col("probability") > model.least_probability)
     confirmed = likely.withColumn("resemblance", F.get(resemblance(F.col("words")), F.col("family"))).where(F.col("resemblance") >= LEAST_RESEMBLANCE)
     return confirmed.select("doc_id", "paragraph", F.get(F.lit(list(FAMILIES)), F.col("family")).alias("licence"), "probability", "resemblance")
 
