@@ -6,6 +6,7 @@ import pytest
 from tidewatch.operators.keys import dedup_first, key_violations
 from tidewatch.plans.ingest import (
     BackfillRefused,
+    backfill_folder,
     backfill_observations,
     ingest_forecasts,
     ingest_observations,
@@ -95,6 +96,20 @@ def test_backfill_refuses_a_repeated_new_key(spark, scratch):
     assert store.read(spark).count() == 0
 
 
+def test_backfill_reads_a_folder_of_history_files(spark, scratch):
+    store = level_store(os.path.join(scratch, "levels"))
+    folder = os.path.join(scratch, "history")
+    assert backfill_folder(spark, folder, store).count == 0
+    os.mkdir(folder)
+    assert backfill_folder(spark, folder, store).count == 0
+    for name, level in (("A", "1.5"), ("B ", "")):
+        with open(os.path.join(folder, f"{name.strip()}.csv"), "w", encoding="utf-8") as f:
+            f.write(f"Fecha,Mareografo,Nivel\n2025-01-05 02:45:00-03:00,{name},{level}\n")
+    out = backfill_folder(spark, folder, store)
+    assert {tuple(r) for r in out.rows.select("station", "ts", "level").collect()} == {("A", T0, 1.5), ("B ", T0, None)}
+    assert backfill_folder(spark, folder, store).count == 0
+
+
 def test_repair_is_idempotent(spark, scratch):
     store = level_store(os.path.join(scratch, "levels"))
     ingest_observations(spark, spark.createDataFrame([("A", T0, None, 1, "h"), ("B", T0, None, 2, "h")], SNAP), store)

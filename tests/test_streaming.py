@@ -6,7 +6,7 @@ import time
 from tidewatch.plans.ingest import ingest_observations
 from tidewatch.sources.snapshots import LEVEL_SNAPSHOT_SCHEMA, write_snapshots
 from tidewatch.sources.store import level_store
-from tidewatch.streaming.jobs import stream_dedup, stream_ingest_observations
+from tidewatch.streaming.jobs import stream_backfill_observations, stream_dedup, stream_ingest_observations
 
 T0 = dt.datetime(2025, 1, 5, 2, 45)
 H = dt.timedelta(hours=1)
@@ -81,3 +81,17 @@ def test_stream_dedup_emits_each_key_once(spark, scratch):
     keys = [(r["station"], r["ts"]) for r in out.collect()]
     assert len(keys) == len(set(keys))
     assert set(keys) == {(r["station"], r["ts"]) for r in _snapshots(spark).collect()}
+
+
+def test_backfill_refuses_a_file_with_an_unreadable_time(spark, scratch):
+    history, log = os.path.join(scratch, "history"), os.path.join(scratch, "log")
+    os.mkdir(history)
+    times = {"a.csv": ["2025-01-05 02:45:00-03:00", "yesterday"], "b.csv": ["2025-01-05 03:45:00-03:00"]}
+    for name, rows in times.items():
+        with open(os.path.join(history, name), "w", encoding="utf-8") as f:
+            f.write("station,ts_text,level_text,source_file\n" + "".join(f"A,{t},1,{name}\n" for t in rows))
+    store = level_store(os.path.join(scratch, "levels"))
+    out = stream_backfill_observations(spark, history, store, os.path.join(scratch, "cp"), log)
+    assert [tuple(r) for r in out.collect()] == [("A", T0 + H, 1.0, "b.csv")]
+    unreadable = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(log, "unreadable"))
+    assert [tuple(r) for r in unreadable.collect()] == [("a.csv", "A", "yesterday", "1")]

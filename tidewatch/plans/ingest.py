@@ -19,7 +19,7 @@ from tidewatch.functions.times import parse_iso_wall_clock
 from tidewatch.operators.keys import anti_join_new, semi_join_stored
 from tidewatch.plans.scoring import forecast_scorecard
 from tidewatch.plans.snapshots import keys_near, new_forecast_rows, new_observation_rows
-from tidewatch.sources.history import type_history
+from tidewatch.sources.history import read_history_csv, type_history
 from tidewatch.sources.store import LEVEL_KEYS, ParquetStore, forecast_store, level_store
 from tidewatch.sources.tables import new_run_dir, read_table
 
@@ -66,11 +66,16 @@ def scan_backfill(history: DataFrame) -> DataFrame:
     return type_history(history)
 
 
+def unreadable_history(history: DataFrame) -> DataFrame:
+    """The history rows whose time does not parse, as text."""
+    unreadable = parse_iso_wall_clock(F.col("ts_text")).isNull()
+    return history.where(unreadable).select("source_file", "station", "ts_text", "level_text")
+
+
 def quarantine_backfill(history: DataFrame, folder: str) -> str:
     """Write the history rows whose time does not parse to a quarantine table."""
     out = os.path.join(folder, "backfill_quarantine")
-    typed = history.select("source_file", "station", "ts_text", "level_text", parse_iso_wall_clock(F.col("ts_text")).alias("_ts"))
-    typed.where(F.col("_ts").isNull()).drop("_ts").write.mode("overwrite").parquet(out)
+    unreadable_history(history).write.mode("overwrite").parquet(out)
     return out
 
 
@@ -158,6 +163,11 @@ def backfill_observations(spark: SparkSession, history: DataFrame, store: Parque
         raise
 
 
+def backfill_folder(spark: SparkSession, folder: str, store: ParquetStore) -> LoadResult:
+    """Backfill the store from a folder of history files; a missing folder adds nothing."""
+    return backfill_observations(spark, read_history_csv(spark, folder), store)
+
+
 def repair_null_levels(spark: SparkSession, snapshots: DataFrame, store: ParquetStore) -> tuple[DataFrame, int]:
     """Give stored null levels the first known snapshot value for their key.
 

@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 
 from tidewatch.operators.keys import anti_join_new
 from tidewatch.plans.capture import CapturePaths, capture_cycle
+from tidewatch.plans.ingest import unreadable_history
 from tidewatch.plans.pages import page_kind, page_status
 from tidewatch.plans.scoring import forecast_scorecard
 from tidewatch.plans.snapshots import keys_near, new_forecast_rows, new_observation_rows
@@ -39,6 +40,9 @@ from tidewatch.sources.snapshots import FORECAST_SNAPSHOT_SCHEMA, LEVEL_SNAPSHOT
 from tidewatch.sources.store import LEVEL_KEYS, ParquetStore
 from tidewatch.sources.tables import ensure_checkpoint_dir
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 PAGES_SCHEMA = StructType(
     [
         StructField("url", StringType(), True),
@@ -111,17 +115,23 @@ def stream_dedup(
 
     Seen keys live in the stream's state store, kept in the checkpoint, so a
     restart emits no key twice. There is no watermark, so the state holds every
-    key seen; for very long streams use the RocksDB state store provider.
+    key seen. RocksDB holds it on disk, so it may outgrow executor memory.
     """
     stream = read_snapshot_stream(spark, snapshot_dir, schema).dropDuplicates(keys).select(*columns)
-    query = (
+    writer = (
         stream.writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    # A query keeps the settings that the session has when it starts.
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
     query.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -138,7 +148,8 @@ def stream_backfill_observations(
     """Fold history files into the store one file per micro-batch.
 
     A file whose new keys repeat is refused as a whole and logged with its
-    repeated keys; the stream goes on. Returns every row inserted so far, with
+    repeated keys under ``refused``. So is a file with a time that does not
+    parse, with those rows under ``unreadable``. The stream goes on. Returns every row inserted so far, with
     the file it came from.
     """
     store.ensure(spark)
@@ -155,6 +166,7 @@ def stream_backfill_observations(
     )
     inserted_dir = os.path.join(log_dir, "inserted")
     refused_dir = os.path.join(log_dir, "refused")
+    unreadable_dir = os.path.join(log_dir, "unreadable")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         bid = f"{tag}-{batch_id:08d}"
@@ -169,6 +181,10 @@ def stream_backfill_observations(
                 "overwrite"
             ).parquet(os.path.join(refused_dir, bid))
             staged = staged.where(F.lit(False))
+        unreadable = unreadable_history(batch)
+        if not unreadable.isEmpty():
+            unreadable.write.mode("overwrite").parquet(os.path.join(unreadable_dir, bid))
+            staged = staged.where(F.lit(False))
         kept = staged.drop("_n")
         kept.write.mode("overwrite").parquet(os.path.join(inserted_dir, bid))
         kept.select("station", "ts", "level").write.mode("overwrite").parquet(store.batch_path(spark, bid))
