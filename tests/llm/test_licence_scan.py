@@ -16,6 +16,53 @@ NOTICES = {
     "cc-by-sa": "This article is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
 }
 
+#: The usual notices as they are wrapped in licence files and file headers, with the line on which each starts.
+WRAPPED = [
+    (
+        "mit",
+        2,
+        """Copyright (c) the authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""",
+    ),
+    (
+        "bsd",
+        1,
+        """# All rights reserved.
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Redistributions of source code must retain the above copyright notice""",
+    ),
+    (
+        "gpl",
+        1,
+        """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */""",
+    ),
+    (
+        "lgpl",
+        1,
+        """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    ),
+    (
+        "mpl-2.0",
+        0,
+        """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+]
+
 
 @pytest.fixture(scope="module")
 def corpus(spark):
@@ -35,6 +82,17 @@ def test_notices_are_found_and_ordinary_text_is_not(spark, corpus):
     assert scan_licences(frame.limit(0), model).collect() == []
 
 
+def test_wrapped_notices_are_found_once_each(spark, corpus):
+    texts = [text for _, _, text in WRAPPED]
+    # Neighbouring notices stay two; a blank line parts what is no notice.
+    texts += ["Released under the MIT License\nReleased under the MIT License", "Released under the\nMIT License\nReleased under the\nMIT License", "Released under the\n\nMIT License"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = train_licence_model(spark.createDataFrame(corpus, "doc_id long, text string"))
+    found = sorted((r.doc_id, r.paragraph, r.licence) for r in scan_licences(frame, model).collect())
+    n = len(WRAPPED)
+    assert found == [(i, line, licence) for i, (licence, line, _) in enumerate(WRAPPED)] + [(n, 0, "mit"), (n, 1, "mit"), (n + 1, 0, "mit"), (n + 1, 2, "mit")]
+
+
 def test_trains_without_a_corpus(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     docs = spark.createDataFrame([(1, NOTICES["mit"]), (1, NOTICES["mit"])], "doc_id long, text string")

@@ -1,15 +1,17 @@
-"""Find licence notices paragraph by paragraph with a trained classifier.
+"""Find licence notices, on one line or wrapped over several, with a trained classifier.
 
+Lines that together resemble a template of a licence family are a possible notice.
 A logistic regression over word one- and two-grams tells the licence
-families from ordinary text. A paragraph counts as unknown unless its family's
-probability is above what nearly all held-out ordinary paragraphs reach. What
-remains must also resemble a template of the predicted family.
+families from ordinary text. A possible notice counts if the classifier predicts the
+same family with a probability above what nearly all held-out ordinary lines reach.
 """
 
 from __future__ import annotations
 
 import random
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.decontamination import plain_words
+from tidewatch.llm.text import let
 from tidewatch.sources.tables import ensure_checkpoint_dir, read_table
 
 #: Usual wording of licence notices by family.
@@ -67,21 +70,49 @@ VARIANTS = 40
 ORDINARY_SAMPLE = 4000
 #: Share of held-out ordinary paragraphs that stay below the least probability.
 HELD_BACK = 0.999
-#: Share of a template's word pairs that a paragraph must hold.
+#: Share of a template's word pairs that a notice must hold.
 LEAST_RESEMBLANCE = 0.8
 
 
-def word_pairs(tokens: Column) -> Column:
-    return F.transform(F.slice(tokens, F.lit(2), F.greatest(F.size(tokens) - 1, F.lit(0))), lambda w, i: F.concat(F.get(tokens, i), F.lit(" "), w))
+def template_words(template: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in template.lower()).split()
+
 
+def template_pairs(template: str) -> list[str]:
+    tokens = template_words(template)
+    return sorted({f"{a} {b}" for a, b in zip(tokens, tokens[1:])})
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, words``: every line with a word, numbered from 0 over all lines.
 
-    The words are made before the lines become rows, so that no later filter makes them again.
+def sure_pairs() -> list[str]:
+    """Word pairs of which every notice holds at least one.
+
+    From each template come one more pair than a notice may lack, the longest first.
     """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), plain_words)
-    return docs.select("doc_id", F.posexplode(lines).alias("paragraph", "words")).where(F.size("words") > 0)
+    sure = set()
+    for template in (t for templates in TEMPLATES.values() for t in templates):
+        pairs = template_pairs(template)
+        may_lack = sum(n / len(pairs) >= LEAST_RESEMBLANCE for n in range(len(pairs)))
+        sure |= set(sorted(pairs, key=lambda p: (-len(p), p))[: may_lack + 1])
+    return sorted(sure)
+
+
+#: Words of the longest template. A notice has fewer between its first and its last line.
+LONGEST = max(len(template_words(t)) for templates in TEMPLATES.values() for t in templates)
+SURE_PAIRS = sure_pairs()
+#: Matches the lower-case text of every document with a notice.
+SURE_PATTERN = "(?<![a-z0-9])(?:" + "|".join(p.replace(" ", r"[^\p{L}\p{N}]+") for p in SURE_PAIRS) + ")"
+
+
+def word_pairs(tokens: Column) -> Column:
+    pairs = lambda held: F.transform(F.slice(held, F.lit(2), F.greatest(F.size(held) - 1, F.lit(0))), lambda w, i: F.concat(F.get(held, i), F.lit(" "), w))
+    return let(tokens, pairs)
+
+
+def may_hold_notice(text: Column) -> Column:
+    """Whether the text holds a sure pair. Most texts lack even the longer word of each, which is faster to see."""
+    longer = sorted({max(pair.split(), key=len) for pair in SURE_PAIRS})
+    some = lambda t: reduce(or_, (t.contains(w) for w in longer))
+    return F.exists(F.array(F.lower(text)), lambda t: some(t) & t.rlike(SURE_PATTERN))
 
 
 def sample_paragraphs(docs: DataFrame, most: int, seed: int) -> DataFrame:
@@ -98,12 +129,62 @@ def with_grams(rows: DataFrame) -> DataFrame:
 def resemblance(tokens: Column) -> Column:
     """Per family, the largest share of a template's word pairs that the words hold."""
 
-    def share(template: str) -> Column:
-        tokens_of = "".join(c if c.isalnum() else " " for c in template.lower()).split()
-        pairs = sorted({f"{a} {b}" for a, b in zip(tokens_of, tokens_of[1:])})
-        return F.size(F.array_intersect(F.lit(pairs), word_pairs(tokens))) / F.lit(len(pairs))
+    def shares(held: Column) -> Column:
+        share = lambda pairs: F.size(F.array_intersect(F.lit(pairs), held)) / F.lit(len(pairs))
+        return F.array(*(F.array_max(F.array(*(share(template_pairs(t)) for t in templates))) for templates in TEMPLATES.values()))
+
+    return let(word_pairs(tokens), shares)
+
+
+def last_lines(lines: Column) -> Column:
+    """Per line and family, the first line up to which the lines from this one on resemble a template; null if none.
+
+    A line without words ends the search, and so do as many words as the longest template has.
+    """
+
+    def of_line(k: Column) -> Column:
+        def until_gap(ahead: Column) -> Column:
+            gap = F.array_position(F.transform(ahead, F.size), 0).cast("int")
+            return F.when(gap > 0, F.slice(ahead, F.lit(1), gap - 1)).otherwise(ahead)
+
+        def ends(window: Column) -> Column:
+            between = lambda n: F.size(F.flatten(F.slice(window, F.lit(2), F.greatest(n - 2, F.lit(0)))))
+            lengths = F.filter(F.sequence(F.lit(1), F.size(window)), lambda n: between(n) < LONGEST)
+            shares = F.transform(lengths, lambda n: resemblance(F.flatten(F.slice(window, F.lit(1), n))))
+
+            def first(of_length: Column) -> Column:
+                place = lambda f: F.array_position(F.transform(of_length, lambda s: F.get(s, f) >= LEAST_RESEMBLANCE), True).cast("int")
+                return F.transform(F.sequence(F.lit(0), F.lit(len(FAMILIES) - 1)), lambda f: k + F.nullif(place(f), F.lit(0)) - 1)
+
+            return let(shares, first)
+
+        possible = lambda window: F.arrays_overlap(word_pairs(F.flatten(window)), F.lit(SURE_PAIRS))
+        window = let(F.slice(lines, k + 1, F.lit(LONGEST + 1)), until_gap)
+        return let(window, lambda w: F.when((F.size(w) > 0) & possible(w), ends(w)))
+
+    return F.transform(F.sequence(F.lit(0), F.size(lines) - 1), of_line)
+
+
+def possible_notices(last: Column) -> Column:
+    """``family, first, last`` of each run of lines that resembles a family's template, from :func:`last_lines`.
+
+    A run starts as late and ends as early as it can. Runs of one family don't overlap.
+    """
+
+    def of_family(f: Column) -> Column:
+        end = lambda k: F.get(F.get(last, k), f)
+
+        def add(runs: Column, k: Column) -> Column:
+            free = F.coalesce(F.get(runs, F.size(runs) - 1)["last"] < k, F.lit(True))
+            starts = end(k).isNotNull() & ~end(k).eqNullSafe(end(k + 1)) & free
+            run = F.struct(f.alias("family"), k.alias("first"), end(k).alias("last"))
+            return F.when(starts, F.concat(runs, F.array(run))).otherwise(runs)
+
+        none = F.array().cast("array<struct<family:int,first:int,last:int>>")
+        held = F.filter(F.sequence(F.lit(0), F.size(last) - 1), lambda k: end(k).isNotNull())
+        return F.aggregate(held, none, add)
 
-    return F.array(*(F.greatest(*map(share, [*t, t[0]])) for t in TEMPLATES.values()))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(len(FAMILIES) - 1)), of_family))
 
 
 @dataclass
@@ -129,7 +210,7 @@ def train_licence_model(docs: DataFrame, seed: int = 7) -> LicenceModel:
     rows = []
     for label, templates in enumerate([*TEMPLATES.values(), ORDINARY]):
         for template in templates:
-            tokens = "".join(c if c.isalnum() else " " for c in template.lower()).split()
+            tokens = template_words(template)
             for _ in range(VARIANTS):
                 some = lambda: rng.choices(filler, k=rng.choice((0, 0, 2, 8)))
                 rows.append((some() + [w for w in tokens if rng.random() > 0.05] + some(), label))
@@ -156,18 +237,23 @@ def classified(rows: DataFrame, model: LicenceModel) -> DataFrame:
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """``doc_id, paragraph, licence, probability, resemblance`` for each paragraph with a licence notice.
+    """``doc_id, paragraph, licence, probability, resemblance`` for each licence notice.
 
-    A paragraph is a line of the text. ``docs`` has ``doc_id, text``; other columns are not
-    used. Null and empty texts have no paragraphs; repeated rows give repeated results.
+    ``paragraph`` is the line on which the notice starts, counted from 0. ``docs`` has ``doc_id, text``;
+    other columns are not used. Null and empty texts have no notices; repeated rows give repeated results.
     """
-    likely = classified(paragraphs(docs), model).where(F.col("probability") > model.least_probability)
-    confirmed = likely.withColumn("resemblance", F.get(resemblance(F.col("words")), F.col("family"))).where(F.col("resemblance") >= LEAST_RESEMBLANCE)
-    return confirmed.select("doc_id", "paragraph", F.get(F.lit(list(FAMILIES)), F.col("family")).alias("licence"), "probability", "resemblance")
+    possible = docs.where(may_hold_notice(F.col("text"))).select("doc_id", F.transform(F.split("text", "\n"), plain_words).alias("lines"))
+    runs = possible.select("doc_id", "lines", F.explode(let(last_lines(F.col("lines")), possible_notices)).alias("run"))
+    # Made by a generator, the words are computed once and not again in each later use.
+    tokens = F.flatten(F.slice("lines", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1))
+    notices = runs.select("doc_id", "run", F.explode(F.array(tokens)).alias("words"))
+    confirmed = classified(notices, model).where((F.col("probability") > model.least_probability) & (F.col("family") == F.col("run.family")))
+    licence = F.get(F.lit(list(FAMILIES)), F.col("family")).alias("licence")
+    return confirmed.select("doc_id", F.col("run.first").alias("paragraph"), licence, "probability", F.get(resemblance(F.col("words")), F.col("family")).alias("resemblance"))
 
 
 def run_licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the templates and the corpus, then scan every paragraph of all documents."""
+    """Train on the templates and the corpus, then scan all documents."""
     docs = read_table(spark, tables_dir, "documents")
     ensure_checkpoint_dir(spark)
     return scan_licences(docs, train_licence_model(docs))
