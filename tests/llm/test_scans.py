@@ -90,6 +90,20 @@ def test_checksums_and_context_decide_scored_kinds(spark):
     assert found[4][0][1] > found[5][0][1]
 
 
+def test_a_context_word_counts_for_a_whole_list(spark):
+    # Numbers made up for the test.
+    texts = ["SSN 123-45-6789, 234-56-7890", "123-45-6789, 234-56-7890 (SSN)", "SSN 123-45-6789" + " " * 40 + "234-56-7890"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.found for s in r.findings] for r in pii_scan.scan_pii(docs).collect()}
+    assert found == {0: ["123-45-6789", "234-56-7890"], 1: ["123-45-6789", "234-56-7890"], 2: ["123-45-6789"]}
+
+
+def test_context_is_the_text_around_each_match(spark):
+    text = "é12 3 45, 6b7" * 30
+    row = spark.createDataFrame([(text,)], "t string").select(find_matches(F.col("t"), "[0-9]+", context=9).alias("m")).first()
+    assert [(m.before, m.after) for m in row.m] == [(text[max(0, m.start - 9) : m.start], text[m.end : m.end + 9]) for m in row.m]
+
+
 def test_repeated_ids_nulls_extra_columns_and_empty_tables(spark):
     # Credentials made up for the test.
     rows = [(1, "token=abcdef1", "a", "b"), (1, "plain", "a", "b"), (None, "token=abcdef1", "a", "b"), (None, None, None, None)]

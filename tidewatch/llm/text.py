@@ -68,10 +68,25 @@ def find_matches(text: Column, pattern: str, group: int = 0, context: int = 0) -
 
     Positions are code points, the end exclusive. ``part`` is the text of
     ``group``; ``before`` and ``after`` are up to ``context`` characters around
-    the match, up to the neighbouring matches. The text is split at the matches, so the
+    the match, neighbouring matches included. The text is split at the matches, so the
     lengths of the pieces give all positions in one pass over the text.
     """
 
+    def before(v: Column, i: Column) -> Column:
+        # Every match has a character or more, so this many pieces are enough.
+        earlier = F.slice(v["ending"], F.greatest(i - context, F.lit(0)) + 1, F.least(i, F.lit(context)))
+        return F.right(F.concat(F.array_join(earlier, ""), F.get(v["gaps"], i)), F.lit(context))
+
+    def after(v: Column, i: Column) -> Column:
+        return F.left(F.concat(F.get(v["gaps"], i + 1), F.array_join(F.slice(v["starting"], i + 2, F.lit(context)), "")), F.lit(context))
+
+    def with_neighbours(v: Column) -> Column:
+        """Each match with the gap before it, cut to its end, and with the gap after it, cut to its start."""
+        ending = F.transform(v["found"], lambda m, i: F.right(F.concat(F.get(v["gaps"], i), m), F.lit(context)))
+        starting = F.transform(v["found"], lambda m, i: F.left(F.concat(m, F.get(v["gaps"], i + 1)), F.lit(context)))
+        parts = [v["parts"].alias("parts")] if group else []
+        return F.struct(v["gaps"].alias("gaps"), v["found"].alias("found"), *parts, ending.alias("ending"), starting.alias("starting"))
+
     def placed(v: Column) -> Column:
         steps = F.transform(v["found"], lambda m, i: (F.length(F.get(v["gaps"], i)) + F.length(m)).cast("long"))
 
@@ -83,8 +98,8 @@ def find_matches(text: Column, pattern: str, group: int = 0, context: int = 0) -
                     F.get(ends, i).alias("end"),
                     m.alias("found"),
                     (F.get(v["parts"], i) if group else m).alias("part"),
-                    F.right(F.get(v["gaps"], i), F.lit(context)).alias("before"),
-                    F.left(F.get(v["gaps"], i + 1), F.lit(context)).alias("after"),
+                    (before(v, i) if context else F.lit("")).alias("before"),
+                    (after(v, i) if context else F.lit("")).alias("after"),
                 ),
             )
 
@@ -94,7 +109,8 @@ def find_matches(text: Column, pattern: str, group: int = 0, context: int = 0) -
     if group:
         pieces.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("parts"))
     none = F.array().cast("array<struct<start:long,end:long,found:string,part:string,before:string,after:string>>")
-    return F.when(text.rlike(pattern), let(F.struct(*pieces), placed)).otherwise(none)
+    found = let(F.struct(*pieces), lambda v: let(with_neighbours(v), placed) if context else placed(v))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def write_spans(spans: Column) -> Column:
