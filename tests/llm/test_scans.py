@@ -104,6 +104,15 @@ def test_context_is_the_text_around_each_match(spark):
     assert [(m.before, m.after) for m in row.m] == [(text[max(0, m.start - 9) : m.start], text[m.end : m.end + 9]) for m in row.m]
 
 
+def test_an_iban_ends_at_its_countrys_length(spark):
+    # The usual published examples.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"IBAN: {german} BIC: COBADEFFXXX", f"{german} {british} EUR 100"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.found for s in r.findings if s.kind == "iban"] for r in pii_scan.scan_pii(docs).collect()}
+    assert found == {0: [german], 1: [german, british]}
+
+
 def test_repeated_ids_nulls_extra_columns_and_empty_tables(spark):
     # Credentials made up for the test.
     rows = [(1, "token=abcdef1", "a", "b"), (1, "plain", "a", "b"), (None, "token=abcdef1", "a", "b"), (None, None, None, None)]

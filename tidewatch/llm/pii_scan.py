@@ -18,6 +18,28 @@ CONTEXT_SCORE = 0.4
 #: Findings of the scored kinds count from this score on.
 LEAST_SCORE = 0.6
 
+#: Countries by the length of their IBANs.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -43,6 +65,13 @@ def _character_value(c: Column) -> Column:
     return F.when(letter > 0, letter + 9).otherwise(F.coalesce(c.try_cast("int"), F.lit(0)))
 
 
+def iban_pattern() -> str:
+    """An IBAN ends where its country's length does, whatever follows. Other countries' may have any length."""
+    fixed = [rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()]
+    other = rf"(?!{'|'.join(IBAN_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*fixed, other])})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class PiiKind:
     """``valid`` confirms a match. ``always`` keeps a confirmed match whatever its score."""
@@ -78,7 +107,7 @@ BASE_KINDS = (
     PiiKind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: n_digits(m).between(9, 15), 0.6, "phone|call|tel|mobile", always=True),
 )
 SCORED_KINDS = (
-    PiiKind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", is_iban, 0.8, "iban|account|bank"),
+    PiiKind("iban", iban_pattern(), is_iban, 0.8, "iban|account|bank"),
     PiiKind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.3, r"\bssn\b|social security"),
 )
 KINDS = BASE_KINDS + SCORED_KINDS
