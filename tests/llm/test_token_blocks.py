@@ -24,7 +24,6 @@ def texts(n):
 
 def plain_ids(batch):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in batch]
 
 
@@ -36,6 +35,11 @@ def test_pieces_give_the_ids_of_whole_texts(batch):
     assert ids.tolist() == [i for w in wanted for i in w]
 
 
+def test_a_spelled_special_token_gets_its_own_id():
+    _, ids = PieceTokenizer(VOCABULARY).encode(pa.array(["a <|endoftext|> b"]), 2)
+    assert ids.tolist() == [64, 220, 50256, 275, 2]
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 1000, 70000, 300000])
 def test_range_coder_round_trip_from_any_place(n):
     rng = np.random.default_rng(n)

@@ -27,11 +27,14 @@ class PieceTokenizer:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already.
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # A text that spells a special token is ordinary text.
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.n_bytes = np.zeros(max(*vocabulary.values(), *added) + 1, np.int64)
         # Each character of a byte-level token stands for one byte.
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # Added tokens are written as they are; a text that spells one gets its id.
+        for token_id, token in added.items():
+            self.n_bytes[token_id] = len(token.content.encode())
 
     @staticmethod
     @lru_cache(maxsize=2)
