@@ -25,7 +25,9 @@ def test_matches_brute_force(spark):
     for d, doc in enumerate(docs):
         for i, item in enumerate(items):
             own = shingle_set(" ".join(item))
-            share = len(own & shingle_set(doc)) / len(own)
+            tokens = re.findall(r"[^\W_]+", (doc or "").lower())
+            held = shingle_set(doc) | {tuple(tokens[k : k + 3]) for k in range(len(tokens) - 2)}
+            share = len(own & held) / len(own)
             if share >= 0.8:
                 wanted[d, i] = share
     frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
@@ -37,6 +39,14 @@ def test_matches_brute_force(spark):
     assert kept == set(range(len(docs))) - {d for d, _ in wanted}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(0, "Who wrote Hamlet?"), (1, "法国的首都是哪里"), (2, "巴黎"), (3, "Hamlet")]
+    texts = ["Quiz: who wrote *Hamlet*? Shakespeare did so.", "who wrote of Hamlet in those old days", "问题：法国的首都是哪里？答案是巴黎。", "Hamlet"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1), (2, 2), (3, 3)]
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     schema = "doc_id long, text string, item_id string, words string, item string"
     text = "one two three four five six"
