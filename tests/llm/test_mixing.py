@@ -44,6 +44,14 @@ def test_targets_are_met_and_reruns_agree(spark):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_a_long_document_does_not_end_the_draw(spark):
+    rows = [(i, "w " * 100, "a") for i in range(300)] + [(1000, "w " * 30000, "a"), (1001, "w " * 60000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in (1, 2, 3):
+        result = [r for r in mix_sources(docs, weights=(1, 5), seed=seed).collect() if r.source == "a"]
+        assert abs(sum(r.taken for r in result) - result[0].target) <= 50
+
+
 def test_longer_odds_for_larger_chances(spark):
     docs = spark.range(4000).selectExpr("id as doc_id", "'one two' as text", "if(id < 3000, 'a', 'b') as source", "if(id % 2 = 0, 3.0, 1.0) as chance")
     extra = mix_sources(docs, weights=(1, 1), chance=docs["chance"]).where("source = 'a' and copies > 0")

@@ -3,7 +3,8 @@
 A source whose target is ``q`` times its size gives every document ``floor(q)``
 certain copies. The remaining share is drawn: each document has an inclusion
 probability, and documents are taken in the order of random odds divided by
-inclusion odds until the source's remaining words are used up.
+inclusion odds until the source's remaining words are used up. One that doesn't
+fit is passed over, and the draw goes on with those that do.
 """
 
 from __future__ import annotations
@@ -94,7 +95,24 @@ def _rank(luck: Column, inclusion: Column) -> Column:
 
 
 def _draw(candidates: DataFrame) -> DataFrame:
-    """``drawn_row``: per source the rows of lowest rank that fit ``to_draw`` words, and one that fills the gap."""
+    """``drawn_row``: per source, in order of rank, each row that still fits ``to_draw`` words, and one that fills the gap."""
+    drawn, rest = None, candidates
+    while True:
+        more = _first_that_fit(rest)
+        drawn = more if drawn is None else drawn.union(more).checkpoint()
+        gaps = candidates.select("source_no", "to_draw").distinct().join(drawn.groupBy("source_no").agg(F.sum("size").alias("words")), "source_no", "left")
+        gaps = gaps.select("source_no", (F.col("to_draw") - F.coalesce("words", F.lit(0))).alias("gap")).checkpoint()
+        left = candidates.join(drawn.select("row"), "row", "left_anti").join(broadcast_if_small(gaps, BROADCAST_SOURCES), "source_no")
+        # The gap only shrinks, so what doesn't fit now never will.
+        rest = left.where("size <= gap").select("source_no", "row", "size", "rank", F.col("gap").alias("to_draw")).checkpoint()
+        if rest.isEmpty():
+            break
+    closest = left.where("abs(size - gap) < gap").groupBy("source_no").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "rank", "row")).alias("c"))
+    return drawn.select(F.col("row").alias("drawn_row")).union(closest.select("c.row"))
+
+
+def _first_that_fit(candidates: DataFrame) -> DataFrame:
+    """``source_no, row, size``: per source the rows of lowest rank, up to the first that doesn't fit ``to_draw`` words."""
     full = candidates.select("source_no", F.lit(0).cast("long").alias("cell"), F.col("to_draw").alias("left")).distinct()
     for shift in STEPS:
         in_cell = candidates.join(broadcast_if_small(full, BROADCAST_SOURCES), "source_no").where(F.shiftright("rank", shift + 8) == F.col("cell"))
@@ -108,13 +126,7 @@ def _draw(candidates: DataFrame) -> DataFrame:
     below = placed.where("cell is null or own_cell < cell").select("source_no", "row", "size")
     ranked = placed.where("own_cell = cell").withColumn("reached", F.sum("size").over(Window.partitionBy("source_no").orderBy("rank", "row")))
     fitting = ranked.where("reached <= left").select("source_no", "row", "size")
-    drawn = below.union(fitting).checkpoint()
-
-    gaps = candidates.select("source_no", "to_draw").distinct().join(drawn.groupBy("source_no").agg(F.sum("size").alias("words")), "source_no", "left")
-    gaps = gaps.select("source_no", (F.col("to_draw") - F.coalesce("words", F.lit(0))).alias("gap"))
-    rest = candidates.join(drawn.select("row"), "row", "left_anti").join(broadcast_if_small(gaps, BROADCAST_SOURCES), "source_no")
-    closest = rest.where("abs(size - gap) < gap").groupBy("source_no").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "rank", "row")).alias("c"))
-    return drawn.select(F.col("row").alias("drawn_row")).union(closest.select("c.row"))
+    return below.union(fitting).checkpoint()
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
