@@ -58,6 +58,13 @@ def test_longer_odds_for_larger_chances(spark):
     assert extra.where("doc_id % 2 = 0").count() > 1.3 * extra.where("doc_id % 2 = 1").count()
 
 
+def test_rows_that_share_an_id_get_their_own_copies(spark):
+    rows = [(None if i % 3 == 0 else i % 50, f"w{i} " * 10, "abc"[i % 7 % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    wanted = {r["source"]: r["n"] for r in mix_sources(docs).groupBy("source").agg({"copies": "sum"}).toDF("source", "n").collect()}
+    assert {r["source"]: r["count"] for r in mixed_documents(docs).groupBy("source").count().collect()} == {s: n for s, n in wanted.items() if n}
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", None), (1, "a b", None), (None, None, "x")], "doc_id long, text string, source string")
     assert sorted((r["size"], r.taken) for r in mix_sources(docs).collect()) == [(0, 0), (2, 2), (2, 2)]

@@ -54,6 +54,7 @@ def mix_sources(
     most_copies: int = 3,
     seed: int = 17,
     chance: Column | None = None,
+    keep_rows: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, source, size, source_size, target, copies, taken``.
 
@@ -62,10 +63,12 @@ def mix_sources(
     source (1 if not given, null or not positive). The order depends only on ids, texts and
     ``seed``, so a rerun takes the same words. The last document is the one that
     comes closest to the target. Null texts have size 0 and are never drawn;
-    null sources are one source; rows that repeat are drawn separately.
+    null sources are one source; rows that repeat are drawn separately. With
+    ``keep_rows``, a column ``doc`` holds the whole row of ``docs``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     chance = F.lit(1.0) if chance is None else chance.cast("double")
+    kept = [F.struct("*").alias("doc")] if keep_rows else []
     sized = docs.select(
         "doc_id",
         "source",
@@ -73,6 +76,7 @@ def mix_sources(
         F.when(chance > 0, chance).otherwise(1.0).alias("chance"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("luck"),
         F.monotonically_increasing_id().alias("row"),
+        *kept,
     ).checkpoint()
     quota = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = source_targets(sized, weights, most_copies).withColumn("certain", F.least(F.floor(quota), F.lit(most_copies)).cast("long"))
@@ -83,7 +87,7 @@ def mix_sources(
     drawn = _draw(candidates)
     copies = F.col("certain") + F.when(F.col("drawn_row").isNotNull(), 1).otherwise(0)
     result = rows.join(drawn, rows["row"] == drawn["drawn_row"], "left").withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("long"))
-    return result.select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return result.select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *(["doc"] if keep_rows else []))
 
 
 def _rank(luck: Column, inclusion: Column) -> Column:
@@ -132,12 +136,10 @@ def _first_that_fit(candidates: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as :func:`mix_sources` takes it, with the columns of ``docs``.
 
-    Rows are matched by ``doc_id``; of rows that share an id each gets the copies of the first.
+    Each row gets its own copies, also where ids are null or repeat.
     """
-    copies = mix_sources(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
-    joined = rows.join(copies, F.col("id").eqNullSafe(F.col("doc_id")))
-    return joined.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
+    drawn = mix_sources(docs, keep_rows=True, **options).where("copies > 0")
+    return drawn.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
