@@ -17,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewatch.llm.text import let
+
 #: Nodes under one parent.
 FANOUT = 8
 #: Levels from one kept level to the next.
@@ -78,7 +80,7 @@ def _grow(leaves: DataFrame, folder: str) -> DataFrame:
 
     for level in _kept_levels(spark, folder):
         subtrees = _subtrees(_level(spark, folder, level).select("tree", "height", "place", "digest"), level)
-        top = F.get(F.array(*[F.get(f"level{k}", F.lit(0)) for k in range(STORED_EVERY + 1)]), F.col("up"))
+        top = let(F.col("levels"), lambda levels: F.get(F.get(levels, F.col("up")), F.lit(0)))
         subtrees.select("tree", "height", "place", top.alias("digest")).write.parquet(f"{folder}/level-{level + STORED_EVERY}")
     return _roots(spark, folder)
 
@@ -118,10 +120,10 @@ def _subtrees(nodes: DataFrame, level: int) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("place", *[c for c in fields if c != "place"]))).alias("nodes")
     )
     up = F.greatest(F.lit(0), F.least(F.lit(STORED_EVERY), F.col("height") - level))
-    out = grouped.select("tree", "height", F.col("subtree").alias("place"), "nodes", up.alias("up"), F.col("nodes.digest").alias("level0"))
-    for k in range(STORED_EVERY):
-        out = out.withColumn(f"level{k + 1}", _parents(F.col(f"level{k}")))
-    return out
+    levels = F.array("nodes.digest")
+    for _ in range(STORED_EVERY):
+        levels = let(levels, lambda known: F.concat(known, F.array(_parents(F.element_at(known, -1)))))
+    return grouped.select("tree", "height", F.col("subtree").alias("place"), "nodes", up.alias("up"), levels.alias("levels"))
 
 
 def _parents(digests: Column) -> Column:
@@ -157,11 +159,14 @@ def _descend(spark: SparkSession, folder: str, roots: DataFrame) -> DataFrame:
     above = roots.withColumn("place", F.lit(0).cast("long"))
     for level in reversed(_kept_levels(spark, folder)):
 
-        def proved(node: Column, i: Column) -> Column:
-            steps = [_siblings(F.col(f"level{k}"), F.floor(i / FANOUT**k).cast("int")) for k in range(STORED_EVERY)]
-            return F.struct(node.alias("node"), F.slice(F.array(*steps), F.lit(1), F.col("up")).alias("steps"))
+        def proved(levels: Column) -> Column:
+            def steps(i: Column) -> Column:
+                own = [_siblings(levels[k], F.floor(i / FANOUT**k).cast("int")) for k in range(STORED_EVERY)]
+                return F.slice(F.array(*own), F.lit(1), F.col("up"))
+
+            return F.transform("nodes", lambda node, i: F.struct(node.alias("node"), steps(i).alias("steps")))
 
-        subtrees = _subtrees(_level(spark, folder, level), level).withColumn("nodes", F.transform("nodes", proved))
+        subtrees = _subtrees(_level(spark, folder, level), level).withColumn("nodes", let(F.col("levels"), proved))
         found = subtrees.select("tree", "place", "nodes").join(above.select("tree", "place", "proof", "roots"), ["tree", "place"]).select("tree", "proof", "roots", F.inline("nodes"))
         above = found.select("tree", "node.*", F.concat("steps", "proof").alias("proof"), "roots")
     return above
