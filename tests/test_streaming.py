@@ -1,12 +1,14 @@
 import datetime as dt
 import os
-import shutil
-import time
+import random
+from collections import Counter
+
+import pytest
 
 from tidewatch.plans.ingest import ingest_observations
 from tidewatch.sources.snapshots import LEVEL_SNAPSHOT_SCHEMA, write_snapshots
 from tidewatch.sources.store import level_store
-from tidewatch.streaming.jobs import stream_backfill_observations, stream_dedup, stream_ingest_observations
+from tidewatch.streaming.jobs import stream_backfill, stream_dedup, stream_ingest_observations
 
 T0 = dt.datetime(2025, 1, 5, 2, 45)
 H = dt.timedelta(hours=1)
@@ -26,27 +28,18 @@ def _snapshots(spark):
     return spark.createDataFrame(rows, LEVEL_SNAPSHOT_SCHEMA)
 
 
-def _land_in_two_waves(staging, target, run):
-    hours = sorted(d for d in os.listdir(staging) if d.startswith("capture_hour="))
-    clock = time.time() - 1000
-    for wave in (hours[:2], hours[2:]):
-        for h in wave:
-            shutil.copytree(os.path.join(staging, h), os.path.join(target, h))
-            for f in sorted(os.listdir(os.path.join(target, h))):
-                clock += 1
-                os.utime(os.path.join(target, h, f), (clock, clock))
+def _land_in_two_waves(snapshots, target, run):
+    for wave in ("capture_hour < '2025-01-05_12'", "capture_hour > '2025-01-05_12'"):
+        write_snapshots(snapshots.where(wave), target, LEVEL_SNAPSHOT_SCHEMA, ["station"])
         result = run()
     return result
 
 
 def test_stream_ingest_equals_batch_across_a_restart(spark, scratch):
-    staging = os.path.join(scratch, "staging")
-    write_snapshots(_snapshots(spark), staging, LEVEL_SNAPSHOT_SCHEMA, ["station"])
     target = os.path.join(scratch, "landing")
-    os.makedirs(target)
     store = level_store(os.path.join(scratch, "stream_store"))
     streamed = _land_in_two_waves(
-        staging, target, lambda: stream_ingest_observations(spark, target, store, os.path.join(scratch, "ckpt"))
+        _snapshots(spark), target, lambda: stream_ingest_observations(spark, target, store, os.path.join(scratch, "ckpt"))
     )
     batch = ingest_observations(spark, _snapshots(spark), level_store(os.path.join(scratch, "batch_store"))).rows
     def key(r):
@@ -61,12 +54,9 @@ def test_stream_ingest_equals_batch_across_a_restart(spark, scratch):
 
 
 def test_stream_dedup_emits_each_key_once(spark, scratch):
-    staging = os.path.join(scratch, "staging")
-    write_snapshots(_snapshots(spark), staging, LEVEL_SNAPSHOT_SCHEMA, ["station"])
     target = os.path.join(scratch, "landing")
-    os.makedirs(target)
     out = _land_in_two_waves(
-        staging,
+        _snapshots(spark),
         target,
         lambda: stream_dedup(
             spark,
@@ -83,15 +73,44 @@ def test_stream_dedup_emits_each_key_once(spark, scratch):
     assert set(keys) == {(r["station"], r["ts"]) for r in _snapshots(spark).collect()}
 
 
-def test_backfill_refuses_a_file_with_an_unreadable_time(spark, scratch):
-    history, log = os.path.join(scratch, "history"), os.path.join(scratch, "log")
-    os.mkdir(history)
-    times = {"a.csv": ["2025-01-05 02:45:00-03:00", "yesterday"], "b.csv": ["2025-01-05 03:45:00-03:00"]}
-    for name, rows in times.items():
-        with open(os.path.join(history, name), "w", encoding="utf-8") as f:
-            f.write("station,ts_text,level_text,source_file\n" + "".join(f"A,{t},1,{name}\n" for t in rows))
-    store = level_store(os.path.join(scratch, "levels"))
-    out = stream_backfill_observations(spark, history, store, os.path.join(scratch, "cp"), log)
-    assert [tuple(r) for r in out.collect()] == [("A", T0 + H, 1.0, "b.csv")]
-    unreadable = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(log, "unreadable"))
-    assert [tuple(r) for r in unreadable.collect()] == [("a.csv", "A", "yesterday", "1")]
+def plain_backfill(rows, stored):
+    """The same backfill file by file: inserted readings and refusals."""
+    added, refusals = {}, []
+    for name in sorted({r[3] for r in rows}, key=str.encode):
+        own = [r for r in rows if r[3] == name]
+        bad = Counter(r[0] for r in own if not r[1].startswith("2025-01-"))
+        new = Counter((r[0], r[1]) for r in own if r[1].startswith("2025-01-") and (r[0], r[1]) not in stored | added.keys())
+        repeated = {k: n for k, n in new.items() if n > 1}
+        if bad or repeated:
+            refusals += [(name, "repeated_key", *k, n) for k, n in repeated.items()] + [(name, "bad_time", s, None, n) for s, n in bad.items()]
+        else:
+            added |= {(r[0], r[1]): (r[2], name) for r in own if (r[0], r[1]) in new}
+    return added, refusals
+
+
+def land_history(spark, rows, folder):
+    writer = spark.createDataFrame(rows, "station string, ts_text string, level_text string, source_file string").write
+    writer.mode("append").partitionBy("source_file").option("header", "true").option("ignoreTrailingWhiteSpace", "false").csv(folder)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_backfill_of_many_files_equals_one_file_after_another(spark, scratch, seed):
+    """Made-up files that repeat readings of their own and of earlier files, some with unreadable times."""
+    rng = random.Random(seed)
+    time = lambda: f"2025-01-{rng.randrange(1, 29):02d} 02:45:00" if rng.random() < 0.995 else rng.choice(["", "2025-02-30 01:00:00"])
+    rows = [(rng.choice(["A", "A ", "É"]), time(), str(rng.randrange(9)), f"f{i:02d}.csv") for i in range(40) for _ in range(rng.randrange(5, 15))]
+    stored = {("A", "2025-01-01 02:45:00"), ("É", "2025-01-02 02:45:00")}
+    store = level_store(os.path.join(scratch, "levels")).ensure(spark)
+    store.append(spark.createDataFrame([(s, t, None) for s, t in stored], "station string, t string, level double").selectExpr("station", "cast(t as timestamp_ntz) ts", "level"))
+    history = os.path.join(scratch, "history")
+    for names in (range(20), range(20, 40), []):
+        wave = [r for r in rows if int(r[3][1:3]) in names]
+        if wave:
+            land_history(spark, wave, history)
+        log = stream_backfill(spark, history, store, os.path.join(scratch, "cp"), os.path.join(scratch, "log"))
+    added, refusals = plain_backfill(rows, stored)
+    assert len(refusals) > 5 and added
+    text = lambda ts: ts and str(ts)
+    assert {(r.station, str(r.ts)): (f"{r.level:.0f}", r.source_file) for r in log.added.collect()} == added
+    assert sorted(((r[0], r[1], r[2], text(r[3]), r[4]) for r in log.refusals.collect()), key=str) == sorted(refusals, key=str)
+    assert store.read(spark).count() == len(added) + len(stored)

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DAY_FIRST = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+([0-9]{1,2}):([0-9]{2})\s*$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2})(:([0-9]{2})(:([0-9]{2}))?(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 _HOUR_LABEL = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})_([0-9]{2})$"
 
 _MICROS_PER_HOUR = 3_600_000_000.0
@@ -22,13 +22,14 @@ def _field(col: Column, pattern: str, group: int) -> Column:
 
 
 def _make(col: Column, pattern: str, y: int, mo: int, d: int, h: int, mi: int, s: int | None) -> Column:
+    # A part that the text may leave out is zero.
     secs = F.lit(0) if s is None else F.coalesce(_field(col, pattern, s), F.lit(0))
     made = F.try_make_timestamp_ntz(
         _field(col, pattern, y),
         _field(col, pattern, mo),
         _field(col, pattern, d),
         _field(col, pattern, h),
-        _field(col, pattern, mi),
+        F.coalesce(_field(col, pattern, mi), F.lit(0)),
         secs.cast("decimal(8,6)"),
     )
     return F.when(col.rlike(pattern), made)
@@ -46,9 +47,10 @@ def combine_date_time(date_col: Column, time_col: Column) -> Column:
 
 
 def parse_iso_wall_clock(col: Column) -> Column:
-    """Parse ``YYYY-MM-DD HH:MM[:SS]`` and drop any trailing UTC offset without
-    applying it: ``2025-04-08 15:45:00-03:00`` is 15:45 wall-clock time."""
-    return _make(col, _ISO, 1, 2, 3, 4, 5, 7)
+    """Parse ``YYYY-MM-DD HH[:MM[:SS]]`` and drop any trailing UTC offset without
+    applying it: ``2025-04-08 15:45:00-03:00`` is 15:45 wall-clock time. A text that
+    ends with the hour, ``2025-04-08 15``, is the full hour."""
+    return _make(col, _ISO, 1, 2, 3, 4, 6, 8)
 
 
 def floor_hour(col: Column) -> Column:

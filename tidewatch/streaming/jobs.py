@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -28,17 +29,15 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tidewatch.operators.keys import anti_join_new
 from tidewatch.plans.capture import CapturePaths, capture_cycle
-from tidewatch.plans.ingest import unreadable_history
+from tidewatch.plans.deliveries import settle_deliveries
 from tidewatch.plans.pages import page_kind, page_status
 from tidewatch.plans.scoring import forecast_scorecard
 from tidewatch.plans.snapshots import keys_near, new_forecast_rows, new_observation_rows
-from tidewatch.sources.history import HISTORY_TEXT_SCHEMA, type_history
+from tidewatch.sources.history import HISTORY_TEXT_SCHEMA
 from tidewatch.sources.html_tables import with_table_counts
 from tidewatch.sources.snapshots import FORECAST_SNAPSHOT_SCHEMA, LEVEL_SNAPSHOT_SCHEMA, reader_options
-from tidewatch.sources.store import LEVEL_KEYS, ParquetStore
-from tidewatch.sources.tables import ensure_checkpoint_dir
+from tidewatch.sources.store import ParquetStore
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,10 +60,13 @@ def run_available(stream: DataFrame, fold: Callable[[DataFrame, int], None], che
     query.awaitTermination()
 
 
-def read_snapshot_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Snapshot CSVs as they land, oldest file first, one capture hour per file."""
-    reader = reader_options(spark.readStream.schema(schema)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(folder)
+def read_snapshot_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Snapshot CSVs as they land, one capture hour per file; a batch holds all that have landed.
+
+    Rows carry their capture hour and number, so the loads find the first of a key
+    whatever the order of the files within a batch.
+    """
+    return reader_options(spark.readStream.schema(schema)).csv(folder)
 
 
 def _store_fold(spark: SparkSession, store: ParquetStore, tag: str, new_rows: Callable[[DataFrame, DataFrame], DataFrame]):
@@ -136,24 +138,16 @@ def stream_dedup(
     return spark.read.parquet(sink)
 
 
-def stream_backfill_observations(
-    spark: SparkSession,
-    history_dir: str,
-    store: ParquetStore,
-    checkpoint: str,
-    log_dir: str,
-    *,
-    tag: str = "stream-backfill",
-) -> DataFrame:
-    """Fold history files into the store one file per micro-batch.
+def stream_backfill(spark: SparkSession, history_dir: str, store: ParquetStore, checkpoint: str, log_dir: str, *, tag: str = "stream-backfill") -> BackfillLog:
+    """Fold history files into the store as they land, filling only absent keys.
 
-    A file whose new keys repeat is refused as a whole and logged with its
-    repeated keys under ``refused``. So is a file with a time that does not
-    parse, with those rows under ``unreadable``. The stream goes on. Returns every row inserted so far, with
-    the file it came from.
+    All files that have landed since the last batch are settled together, in the
+    order of their names, as if each had come alone (see
+    :func:`tidewatch.plans.deliveries.settle_deliveries`). What was added, refused and
+    unreadable is logged per batch, before the store takes the batch, so a batch that
+    is repeated after a stop gives the same log.
     """
     store.ensure(spark)
-    ensure_checkpoint_dir(spark)
     schema = StructType([*HISTORY_TEXT_SCHEMA.fields, StructField("source_file", StringType(), True)])
     stream = (
         spark.readStream.schema(schema)
@@ -161,38 +155,49 @@ def stream_backfill_observations(
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("maxFilesPerTrigger", 1)
         .csv(history_dir)
     )
-    inserted_dir = os.path.join(log_dir, "inserted")
-    refused_dir = os.path.join(log_dir, "refused")
-    unreadable_dir = os.path.join(log_dir, "unreadable")
+    log = BackfillLog(spark, log_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         bid = f"{tag}-{batch_id:08d}"
         if store.has_batch(spark, bid):
             return
-        typed = type_history(batch).where(F.col("ok")).select("source_file", "station", "ts", "level")
-        new = anti_join_new(typed, store.read(spark, without_batch=bid).select(*LEVEL_KEYS), list(LEVEL_KEYS))
-        staged = new.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("station", "ts"))).checkpoint(eager=True)
-        repeated = staged.where(F.col("_n") > 1)
-        if not repeated.isEmpty():
-            repeated.groupBy("source_file", "station", "ts").agg(F.count(F.lit(1)).alias("n_rows")).write.mode(
-                "overwrite"
-            ).parquet(os.path.join(refused_dir, bid))
-            staged = staged.where(F.lit(False))
-        unreadable = unreadable_history(batch)
-        if not unreadable.isEmpty():
-            unreadable.write.mode("overwrite").parquet(os.path.join(unreadable_dir, bid))
-            staged = staged.where(F.lit(False))
-        kept = staged.drop("_n")
-        kept.write.mode("overwrite").parquet(os.path.join(inserted_dir, bid))
-        kept.select("station", "ts", "level").write.mode("overwrite").parquet(store.batch_path(spark, bid))
+        settled = settle_deliveries(batch, store.read(spark, without_batch=bid))
+        for name in ("refusals", "unreadable", "added"):
+            getattr(settled, name).write.mode("overwrite").parquet(os.path.join(log_dir, name, bid))
+        # The batch is read back, so the store takes exactly what the log says.
+        added = spark.read.schema(store.schema).parquet(os.path.join(log_dir, "added", bid))
+        added.write.mode("overwrite").parquet(store.batch_path(spark, bid))
 
     run_available(stream, fold, checkpoint)
-    return spark.read.schema("station string, ts timestamp_ntz, level double, source_file string").option(
-        "recursiveFileLookup", "true"
-    ).parquet(inserted_dir).select("station", "ts", "level", "source_file")
+    return log
+
+
+@dataclass
+class BackfillLog:
+    """Tables of what a streamed backfill did over all its batches so far."""
+
+    spark: SparkSession
+    folder: str
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(self.folder, name))
+
+    @property
+    def added(self) -> DataFrame:
+        """Every reading inserted, with the file it came from."""
+        return self._read("added", "station string, ts timestamp_ntz, level double, source_file string")
+
+    @property
+    def refusals(self) -> DataFrame:
+        """Per refused file, the repeated new readings and the stations with unreadable times."""
+        return self._read("refusals", "source_file string, reason string, station string, ts timestamp_ntz, n_rows long")
+
+    @property
+    def unreadable(self) -> DataFrame:
+        """The rows whose times don't parse, as text."""
+        return self._read("unreadable", "source_file string, station string, ts_text string, level_text string")
 
 
 def stream_capture_cycle(
@@ -203,14 +208,14 @@ def stream_capture_cycle(
     forecasts: ParquetStore,
     checkpoint: str,
 ) -> DataFrame:
-    """Run the capture cycle on pages as they land, one file of pages per
+    """Run the capture cycle on pages as they land, all that have landed in one
     micro-batch; returns the per-page report over all batches so far.
 
     Each micro-batch is a capture run named after its batch id, so a replayed
     batch resumes that run's recorded steps instead of repeating them.
     """
     report_dir = os.path.join(paths.root, "report")
-    stream = spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(pages_dir)
+    stream = spark.readStream.schema(PAGES_SCHEMA).parquet(pages_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         run = f"stream-{batch_id:08d}"
@@ -229,7 +234,7 @@ def stream_capture_health(spark: SparkSession, pages_dir: str, sink: str, checkp
     sink keeps every emission, so the current counts are the latest emission
     per group.
     """
-    pages = spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(pages_dir)
+    pages = spark.readStream.schema(PAGES_SCHEMA).parquet(pages_dir)
     with_tables = with_table_counts(
         pages.select("page_id", "url", "captured_ts", "http_status", "html")
     ).withColumn("_failed", F.col("html").isNull())
