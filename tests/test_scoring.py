@@ -114,3 +114,22 @@ def test_export_round_trip_with_ordinal(spark, scratch):
     assert [o for o, _, _ in ba] == [0, 1, 2]
     assert [t for _, t, _ in ba] == sorted(t for _, t, _ in ba)
     assert any(d.startswith("station=Buenos  Aires") for d in os.listdir(folder))
+
+
+def test_errors_read_forecasts_and_readings_once(spark, scratch):
+    """Also where no table is small enough to be broadcast."""
+    levels = spark.createDataFrame([("A", T0, 1.0)], "station string, ts timestamp_ntz, level double")
+    forecasts = spark.createDataFrame([("P", "x", 1.0, T0, T0)], "place string, state string, level double, valid_ts timestamp_ntz, issued_ts timestamp_ntz")
+    tables = {"levels": levels, "forecasts": forecasts, "map": spark.createDataFrame([("A", "P")], "station string, place string")}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        errors = forecast_errors(*[spark.read.parquet(f"{scratch}/{name}") for name in tables])
+        assert errors.count() == 1
+        errors.collect()
+        plan = errors._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [plan.count(f"{scratch}/{name}") for name in tables] == [1, 1, 1]

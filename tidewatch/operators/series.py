@@ -19,7 +19,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewatch.config import DEFAULT_BUCKET_HOURS
 from tidewatch.functions.times import micros_between, time_bucket
@@ -115,68 +114,81 @@ def interpolate_at(
     target_time: str,
     out_col: str = "observed",
     exact_col: str | None = None,
+    last_col: str | None = None,
     bucket_hours: int = DEFAULT_BUCKET_HOURS,
 ) -> DataFrame:
     """Two-sided as-of join: the series value at each target's time.
 
-    ``readings`` holds (key, time, value) with non-null time and value.
-    ``targets`` may carry any columns; it must have ``key`` and a non-null
-    ``target_time``. Each target row is returned once with ``out_col`` added
-    (null when its key has no reading at all) and, if asked, a flag telling
-    whether a reading falls exactly on the target time. Several readings at
-    one time count as one reading with their mean value.
+    ``readings`` holds (key, time, value) with a non-null time. ``targets`` may
+    carry any columns; it must have ``key`` and a non-null ``target_time``. Each
+    target row is returned once with ``out_col`` added (null when its key has no
+    value at all). If asked, a flag tells whether a value falls exactly on the
+    target time, and ``last_col`` gives the key's last reading time, which counts
+    readings without a value. Several readings at one time count as one reading
+    with the mean of their values.
 
-    Plan: one union, one shuffle on (key, bucket), one sort, one window; the
-    bucket summary adds a small aggregate and a join on the same partitioning.
+    Plan: readings and targets are read once and shuffled once, on (key, bucket).
+    The bucket summary takes the same shuffled rows; only its rows, one per key
+    and bucket, are windowed by key.
     """
-    point_type = "struct<t:timestamp_ntz,v:double>"
-    payload_type: StructType = targets.schema
-    r = readings.select(
-        F.col(key).alias("_key"),
-        F.col(time_col).cast("timestamp_ntz").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.struct(F.col(time_col).cast("timestamp_ntz").alias("t"), F.col(value_col).cast("double").alias("v")).alias("_pt"),
-        F.lit(None).cast(payload_type).alias("_payload"),
+    moment = lambda c: F.col(c).cast("timestamp_ntz")
+    value, payload = F.col(value_col).cast("double"), F.struct(*[F.col(c) for c in targets.columns])
+    r = readings.select(F.col(key).alias("_k"), moment(time_col).alias("_t"), value.alias("_v"), F.lit(None).cast(targets.schema).alias("_target"))
+    t = targets.select(F.col(key).alias("_k"), moment(target_time).alias("_t"), F.lit(None).cast("double").alias("_v"), payload.alias("_target"))
+    part = ["_kn", "_kv", "_b"]
+    both = (
+        r.unionByName(t)
+        .select(
+            F.col("_k").isNull().alias("_kn"),
+            F.coalesce("_k", F.lit("")).alias("_kv"),
+            F.coalesce(time_bucket(F.col("_t"), bucket_hours), F.lit(0)).alias("_b"),
+            "_t",
+            "_v",
+            "_target",
+        )
+        .repartition(*part)
     )
-    t = targets.select(
-        F.col(key).alias("_key"),
-        F.col(target_time).cast("timestamp_ntz").alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(point_type).alias("_pt"),
-        F.struct(*[F.col(c) for c in targets.columns]).alias("_payload"),
-    )
-    both = r.unionByName(t)
-    both = both.select(
-        "*",
-        F.col("_key").isNull().alias("_kn"),
-        F.coalesce(F.col("_key"), F.lit("")).alias("_kv"),
-        time_bucket(F.col("_t"), bucket_hours).alias("_b"),
-    ).repartition("_kn", "_kv", "_b")
-    # Readings that share a time act as one reading with their mean level. Every
-    # window below is keyed on (key, bucket[, time]), which the one shuffle
-    # above satisfies.
-    same_time = Window.partitionBy("_kn", "_kv", "_b", "_t")
-    mean_v = F.avg(F.when(F.col("_kind") == 0, F.col("_pt.v"))).over(same_time)
-    both = both.withColumn(
-        "_pt", F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("t"), mean_v.alias("v")))
+    # Every row at a time sees the mean of the values at that time, targets too, so
+    # rows that share a time may stand in any order.
+    mean = F.avg("_v").over(Window.partitionBy(*part, "_t"))
+    pointed = both.withColumn("_pt", F.when(mean.isNotNull(), F.struct(F.col("_t").alias("t"), mean.alias("v"))))
+    in_time = Window.partitionBy(*part).orderBy("_t")
+    windowed = pointed.withColumns(
+        {
+            "_prev_in": F.last("_pt", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_next_in": F.expr("lead(_pt) ignore nulls").over(in_time),
+        }
+    ).where(F.col("_target").isNotNull())
+
+    # Both uses of the shuffled rows need the same columns, as targets are counted here,
+    # and no key is nullable, which would filter one use only. The planner then
+    # computes these rows once.
+    summary = pointed.groupBy(*part).agg(
+        F.max("_pt").alias("_last"),
+        F.min("_pt").alias("_first"),
+        F.max(F.when(F.col("_target").isNull(), F.col("_t"))).alias("_last_t"),
+        F.count("_target").alias("_n_targets"),
     )
-    nb = neighbour_points(
-        both,
-        ["_kn", "_kv"],
-        "_t",
-        "_pt",
-        tiebreak=[F.col("_kind")],
-        bucket_hours=bucket_hours,
-        prev_inclusive=True,
-        next_inclusive=False,
-        bucket_col="_b",
-        null_safe_keys=False,
+    by_key = Window.partitionBy("_kn", "_kv")
+    earlier = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    later = by_key.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *part,
+        F.max("_last").over(earlier).alias("_prev_carry"),
+        F.min("_first").over(later).alias("_next_carry"),
+        F.max("_last_t").over(by_key).alias("_last_t"),
+        "_n_targets",
+    ).where("_n_targets > 0")
+
+    out = windowed.join(carry, part).select(
+        "_target", "_t", "_last_t", F.coalesce("_prev_in", "_prev_carry").alias("_prev"), F.coalesce("_next_in", "_next_carry").alias("_next")
     )
-    out = nb.where(F.col("_kind") == 1)
-    cols = [F.col(f"_payload.{c}").alias(c) for c in targets.columns]
+    cols = [F.col(f"_target.{c}").alias(c) for c in targets.columns]
     cols.append(_interpolate(F.col("_prev"), F.col("_next"), F.col("_t")).alias(out_col))
     if exact_col:
         cols.append((F.col("_prev").isNotNull() & (F.col("_prev.t") == F.col("_t"))).alias(exact_col))
+    if last_col:
+        cols.append(F.col("_last_t").alias(last_col))
     return out.select(*cols)
 
 

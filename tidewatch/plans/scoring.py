@@ -79,21 +79,22 @@ def interpolate_observed(
     Columns: station, valid_ts, issued_ts, forecast, observed. Forecasts whose
     station has no valid reading at all are dropped.
     """
-    clipped = clip_to_observed(forecasts, levels, station_map).select(
+    mapped = mapped_forecasts(forecasts.where(F.col("valid_ts").isNotNull()), station_map).select(
         "station", "valid_ts", "issued_ts", F.col("level").alias("forecast")
     )
-    readings = station_readings(levels).where(F.col("level").isNotNull()).select("station", "ts", "level")
     aligned = interpolate_at(
-        readings,
-        clipped,
+        station_readings(levels).select("station", "ts", "level"),
+        mapped,
         key="station",
         time_col="ts",
         value_col="level",
         target_time="valid_ts",
         out_col="observed",
+        last_col="_last_ts",
         bucket_hours=bucket_hours,
     )
-    return aligned.where(F.col("observed").isNotNull())
+    # Forecasts past the last reading are dropped here rather than by a join on station.
+    return aligned.where(F.col("observed").isNotNull() & (F.col("valid_ts") <= F.col("_last_ts"))).drop("_last_ts")
 
 
 def forecast_errors(
