@@ -192,6 +192,36 @@ def interpolate_at(
     return out.select(*cols)
 
 
+def earlier_totals(rows: DataFrame, key: str, *, time_col: str, value_col: str, as_of: str, bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+    """Each row with the count and the sum of the values of its key before its ``as_of`` time.
+
+    Adds ``n_earlier`` and ``sum_earlier`` (null if there are none) over all rows of the
+    same ``key`` whose ``time_col`` lies strictly before. Keys and both times must not be
+    null. Plan: each row is shuffled twice, as a value and as a question, on (key,
+    bucket); totals of whole buckets reach later ones through the bucket summary.
+    """
+    moment = lambda c: F.col(c).cast("timestamp_ntz").alias("_t")
+    asked = F.struct(*[F.col(c) for c in rows.columns])
+    value = F.struct(moment(time_col), F.col(value_col).cast("double").alias("_v"), F.lit(None).cast(rows.schema).alias("_row"))
+    question = F.struct(moment(as_of), F.lit(None).cast("double").alias("_v"), asked.alias("_row"))
+    part = ["_key", "_b"]
+    both = (
+        rows.select(F.col(key).alias("_key"), F.inline(F.array(value, question)))
+        .select(F.coalesce("_key", F.lit("")).alias("_key"), F.coalesce(time_bucket(F.col("_t"), bucket_hours), F.lit(0)).alias("_b"), "_t", "_v", "_row")
+        .repartition(*part)
+    )
+    # At one time, questions come before values.
+    so_far = Window.partitionBy(*part).orderBy("_t", F.col("_row").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = both.withColumns({"_n_in": F.count("_v").over(so_far), "_sum_in": F.sum("_v").over(so_far)}).where(F.col("_row").isNotNull())
+    # As in interpolate_at, counting the questions lets the shuffled rows be computed once.
+    summary = both.groupBy(*part).agg(F.count("_v").alias("_n"), F.sum("_v").alias("_sum"), F.count("_row").alias("_n_asked"), F.max("_t").alias("_unused"))
+    before = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*part, "_n_asked", F.sum("_n").over(before).alias("_n_carry"), F.sum("_sum").over(before).alias("_sum_carry")).where("_n_asked > 0")
+    n = F.col("_n_in") + F.coalesce("_n_carry", F.lit(0))
+    total = F.coalesce(F.col("_sum_in") + F.col("_sum_carry"), "_sum_in", "_sum_carry")
+    return inside.join(carry, part).select("_row.*", n.alias("n_earlier"), total.alias("sum_earlier"))
+
+
 def strict_neighbours(
     readings: DataFrame,
     key: str,
