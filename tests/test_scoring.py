@@ -103,15 +103,19 @@ def test_report_rounds_half_up_on_the_decimal_value(spark):
 def test_export_round_trip_with_ordinal(spark, scratch):
     import os
 
-    from tidewatch.plans.reports import export_errors
+    from tidewatch.plans.audit import forecast_scoring_audit
+    from tidewatch.plans.reports import export_errors, numbered_errors
 
     errors = forecast_errors(*_case(spark))
     folder = os.path.join(scratch, "export")
-    back = export_errors(errors, folder, with_ordinal=True)
+    back = export_errors(numbered_errors(*_case(spark)), folder)
     rows = back.collect()
     assert sorted(tuple(r)[1:] for r in rows) == sorted(tuple(r) for r in errors.collect())
     ba = sorted((r["row_ordinal"], r["valid_ts"], r["issued_ts"]) for r in rows if r["station"] == "Buenos  Aires")
-    assert [o for o, _, _ in ba] == [0, 1, 2]
+    # Forecasts that were compared but not scored have numbers, too.
+    compared = forecast_scoring_audit(*_case(spark)).where("station = 'Buenos  Aires' and row_no is not null").collect()
+    assert [o for o, _, _ in ba] == sorted(r.row_no for r in compared if r.outcome == "scored")
+    assert len(compared) > len(ba) and sorted(r.row_no for r in compared) == list(range(len(compared)))
     assert [t for _, t, _ in ba] == sorted(t for _, t, _ in ba)
     assert any(d.startswith("station=Buenos  Aires") for d in os.listdir(folder))
 

@@ -222,6 +222,20 @@ def earlier_totals(rows: DataFrame, key: str, *, time_col: str, value_col: str,
     return inside.join(carry, part).select("_row.*", n.alias("n_earlier"), total.alias("sum_earlier"))
 
 
+def row_numbers(rows: DataFrame, key: str, time_col: str, tiebreak: Sequence[str], name: str, *, bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+    """``rows`` numbered from 0 within each ``key``, by ``time_col`` and then ``tiebreak``.
+
+    Neither key nor time may be null. Rows are numbered inside (key, bucket); the
+    counts of earlier buckets, one row each, are added.
+    """
+    bucketed = rows.withColumn("_b", time_bucket(F.col(time_col), bucket_hours))
+    inside = F.row_number().over(Window.partitionBy(key, "_b").orderBy(time_col, *tiebreak)) - 1
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = bucketed.groupBy(key, "_b").agg(F.count("*").alias("_n")).select(key, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = bucketed.withColumn("_inside", inside).join(before, [key, "_b"])
+    return numbered.select(*rows.columns, (F.col("_inside") + F.col("_before")).cast("long").alias(name))
+
+
 def strict_neighbours(
     readings: DataFrame,
     key: str,
