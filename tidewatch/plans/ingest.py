@@ -48,7 +48,7 @@ def ingest_observations(spark: SparkSession, snapshots: DataFrame, store: Parque
     are never changed, so a stored null level stays null.
     """
     store.ensure(spark)
-    stored = keys_near(store.read(spark), snapshots, "ts")
+    stored = keys_near(store.read(spark, near=snapshots), snapshots, "ts")
     new = new_observation_rows(snapshots, stored).select("station", "ts", "level")
     return _append_counted(spark, store, new)
 
@@ -56,7 +56,7 @@ def ingest_observations(spark: SparkSession, snapshots: DataFrame, store: Parque
 def ingest_forecasts(spark: SparkSession, snapshots: DataFrame, store: ParquetStore) -> LoadResult:
     """Insert snapshot rows whose (place, valid_ts, issued_ts) key is not stored yet."""
     store.ensure(spark)
-    stored = keys_near(store.read(spark), snapshots, "issued_ts")
+    stored = keys_near(store.read(spark, near=snapshots), snapshots, "issued_ts")
     new = new_forecast_rows(snapshots, stored).select("place", "state", "level", "valid_ts", "issued_ts")
     return _append_counted(spark, store, new)
 

@@ -76,7 +76,7 @@ def _store_fold(spark: SparkSession, store: ParquetStore, tag: str, new_rows: Ca
             return
         # Compared with the store without this batch's own files, so a retry
         # after a torn commit recomputes the whole batch before overwriting it.
-        rows = new_rows(batch, keys_near(store.read(spark, without_batch=bid), batch, store.time_col))
+        rows = new_rows(batch, keys_near(store.read(spark, without_batch=bid, near=batch), batch, store.time_col))
         rows.select(*[f.name for f in store.schema.fields]).write.mode("overwrite").parquet(store.batch_path(spark, bid))
 
     return fold
