@@ -8,6 +8,7 @@ import pytest
 from tidewatch.plans.ingest import ingest_observations
 from tidewatch.sources.snapshots import LEVEL_SNAPSHOT_SCHEMA, write_snapshots
 from tidewatch.sources.store import level_store
+from tidewatch.streaming.recent import stream_dedup_recent
 from tidewatch.streaming.jobs import stream_backfill, stream_dedup, stream_ingest_observations
 
 T0 = dt.datetime(2025, 1, 5, 2, 45)
@@ -53,6 +54,29 @@ def test_stream_ingest_equals_batch_across_a_restart(spark, scratch):
     assert again.count() == len(want)
 
 
+@pytest.mark.parametrize("delay_hours", [2, 6, 1000])
+def test_recent_dedup_loses_only_late_rows(spark, scratch, delay_hours):
+    snapshots = _snapshots(spark)
+    run = lambda: stream_dedup_recent(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt", delay_hours)
+    out = _land_in_two_waves(snapshots, f"{scratch}/landing", run)
+    late, kept, seen = [], [], set()
+    for r in sorted(map(tuple, snapshots.select("capture_hour", "seq", "station", "ts").collect()), key=lambda r: r[:2]):
+        begin = dt.datetime.strptime(r[0], "%Y-%m-%d_%H")
+        if r[3] and r[3] <= begin - delay_hours * H:
+            late.append(r[1])
+        elif r[2:] not in seen:
+            seen.add(r[2:])
+            kept.append(r[1])
+    assert sorted(r.seq for r in out.late.collect()) == late and (not late) == (delay_hours == 1000)
+    assert sorted(r.seq for r in out.kept.collect()) == kept
+    totals = out.summary.agg({"n_rows": "sum", "n_late": "sum", "n_kept": "sum"}).first().asDict()
+    assert totals == {"sum(n_rows)": snapshots.count(), "sum(n_late)": len(late), "sum(n_kept)": len(kept)}
+    assert run().summary.count() == 4
+    # Of the remembered keys, only those that can still come in time are left.
+    recent = spark.read.parquet(f"{scratch}/out/recent/batch-00000001").where("ts is not null")
+    assert recent.where(f"ts <= timestamp_ntz '2025-01-05 20:00:00' - interval {delay_hours} hours").isEmpty()
+
+
 def test_stream_dedup_emits_each_key_once(spark, scratch):
     target = os.path.join(scratch, "landing")
     out = _land_in_two_waves(
