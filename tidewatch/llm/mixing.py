@@ -3,8 +3,9 @@
 A source whose target is ``q`` times its size gives every document ``floor(q)``
 certain copies. The remaining share is drawn: each document has an inclusion
 probability, and documents are taken in the order of random odds divided by
-inclusion odds until the source's remaining words are used up. One that doesn't
-fit is passed over, and the draw goes on with those that do.
+inclusion odds until one doesn't fit the source's remaining words. The gap this leaves
+is filled with documents that do, worked out from the counts of documents by size. The
+number of Spark jobs is the same for every corpus.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from tidewatch.llm.text import broadcast_if_small, words
 from tidewatch.sources.tables import ensure_checkpoint_dir, read_table
 
-#: Ranks are 48-bit numbers. The rank at which a source is full is searched eight
+#: Ranks are 48-bit numbers. The rank at which a source is full is searched twelve
 #: bits at a time, so no source is ever sorted as a whole.
-RANK_BITS, STEPS = 48, (40, 32, 24, 16)
+RANK_BITS, STEP_BITS, STEPS = 48, 12, (36, 24)
 #: Up to this many sources are joined by broadcast.
 BROADCAST_SOURCES = 100_000
 
@@ -61,8 +62,7 @@ def mix_sources(
     ``copies`` is how often the mix holds the document and ``taken`` the words
     this gives. ``chance`` weighs a document's odds of inclusion within its
     source (1 if not given, null or not positive). The order depends only on ids, texts and
-    ``seed``, so a rerun takes the same words. The last document is the one that
-    comes closest to the target. Null texts have size 0 and are never drawn;
+    ``seed``, so a rerun takes the same words. Null texts have size 0 and are never drawn;
     null sources are one source; rows that repeat are drawn separately. With
     ``keep_rows``, a column ``doc`` holds the whole row of ``docs``.
     """
@@ -99,27 +99,50 @@ def _rank(luck: Column, inclusion: Column) -> Column:
 
 
 def _draw(candidates: DataFrame) -> DataFrame:
-    """``drawn_row``: per source, in order of rank, each row that still fits ``to_draw`` words, and one that fills the gap."""
-    drawn, rest = None, candidates
-    while True:
-        more = _first_that_fit(rest)
-        drawn = more if drawn is None else drawn.union(more).checkpoint()
-        gaps = candidates.select("source_no", "to_draw").distinct().join(drawn.groupBy("source_no").agg(F.sum("size").alias("words")), "source_no", "left")
-        gaps = gaps.select("source_no", (F.col("to_draw") - F.coalesce("words", F.lit(0))).alias("gap")).checkpoint()
-        left = candidates.join(drawn.select("row"), "row", "left_anti").join(broadcast_if_small(gaps, BROADCAST_SOURCES), "source_no")
-        # The gap only shrinks, so what doesn't fit now never will.
-        rest = left.where("size <= gap").select("source_no", "row", "size", "rank", F.col("gap").alias("to_draw")).checkpoint()
-        if rest.isEmpty():
-            break
-    closest = left.where("abs(size - gap) < gap").groupBy("source_no").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "rank", "row")).alias("c"))
-    return drawn.select(F.col("row").alias("drawn_row")).union(closest.select("c.row"))
+    """``drawn_row``: per source, the rows of lowest rank that fill ``to_draw`` words, and those that fill the gap they leave."""
+    first = _first_that_fit(candidates)
+    taken = first.groupBy("source_no").agg(F.sum("size").alias("words"))
+    gaps = candidates.select("source_no", "to_draw").distinct().join(taken, "source_no", "left")
+    gaps = gaps.select("source_no", (F.col("to_draw") - F.coalesce("words", F.lit(0))).alias("gap")).checkpoint()
+    rest = candidates.join(first.select("row"), "row", "left_anti").join(broadcast_if_small(gaps, BROADCAST_SOURCES), "source_no")
+    rest = rest.where("size < 2 * gap").select("source_no", "row", "size", "rank", "gap").checkpoint()
+    return first.select(F.col("row").alias("drawn_row")).union(_fill(rest).select("row"))
+
+
+def _fill(rest: DataFrame) -> DataFrame:
+    """``row`` of those ``rest(source_no, row, size, rank, gap)`` that fill each source's gap.
+
+    The counts of documents by size say how many of each size fit, longer ones first;
+    one more is taken if that comes closer. Of a size, the lowest ranks are taken.
+    """
+    sizes = rest.groupBy("source_no", "gap", "size").agg(F.count("*").alias("n"))
+    listed = sizes.groupBy("source_no", "gap").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"))
+    start = F.struct(F.col("gap").cast("double").alias("gap"), F.lit(None).cast("long").alias("spare"), F.array().cast("array<struct<size:long,n:long>>").alias("picks"))
+
+    def pick(state: Column, size: Column) -> Column:
+        n = F.least(size["n"], F.floor(state["gap"] / size["size"]).cast("long"))
+        own = F.when(n > 0, F.array(F.struct(size["size"].alias("size"), n.alias("n")))).otherwise(F.array())
+        # Sizes come in descending order, so the last one with a document left is the smallest.
+        spare = F.when(n < size["n"], size["size"]).otherwise(state["spare"])
+        return F.struct((state["gap"] - n * size["size"]).alias("gap"), spare.alias("spare"), F.concat(state["picks"], own).alias("picks"))
+
+    filled = listed.select("source_no", F.explode(F.array(F.aggregate("sizes", start, pick))).alias("s"))
+    one_more = F.when(F.col("s.spare") < 2 * F.col("s.gap"), F.array(F.struct(F.col("s.spare").alias("size"), F.lit(1).cast("long").alias("n")))).otherwise(F.array())
+    picks = filled.select("source_no", F.inline(F.concat("s.picks", one_more))).groupBy("source_no", "size").agg(F.sum("n").alias("n"))
+    # Each part of a size's documents is cut first, so a very common size is never one task.
+    part = F.pmod(F.xxhash64("row"), F.lit(64)).alias("part")
+    found = rest.join(picks, ["source_no", "size"]).select("source_no", "size", "row", "rank", "n", part)
+    for group in (["source_no", "size", "part"], ["source_no", "size"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("rank", "row"))
+        found = found.withColumn("place", place).where("place <= n").drop("place")
+    return found
 
 
 def _first_that_fit(candidates: DataFrame) -> DataFrame:
     """``source_no, row, size``: per source the rows of lowest rank, up to the first that doesn't fit ``to_draw`` words."""
     full = candidates.select("source_no", F.lit(0).cast("long").alias("cell"), F.col("to_draw").alias("left")).distinct()
     for shift in STEPS:
-        in_cell = candidates.join(broadcast_if_small(full, BROADCAST_SOURCES), "source_no").where(F.shiftright("rank", shift + 8) == F.col("cell"))
+        in_cell = candidates.join(broadcast_if_small(full, BROADCAST_SOURCES), "source_no").where(F.shiftright("rank", shift + STEP_BITS) == F.col("cell"))
         cells = in_cell.groupBy("source_no", F.shiftright("rank", shift).alias("cell"), "left").agg(F.sum("size").alias("words"))
         reached = F.sum("words").over(Window.partitionBy("source_no").orderBy("cell"))
         over = cells.withColumn("reached", reached).where("reached > left")
