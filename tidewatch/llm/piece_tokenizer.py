@@ -1,32 +1,31 @@
-"""Tokenise many texts at once by encoding each distinct word of a batch once.
+"""Tokenise many texts at once by encoding each distinct pre-token of a batch once.
 
-The byte-level vocabularies never join a character that is not white space with
-white space after it. Texts can therefore be cut before every space that follows
-a printing ASCII character, and the ids of the pieces in a row are the ids of
-the text. A batch holds most pieces many times; the tokenizer sees each once.
+The ids of a text's pre-tokens in a row are the ids of the text (see
+:mod:`tidewatch.llm.pre_tokens`). A batch holds most pre-tokens many times; the
+tokenizer sees each once.
 """
 
 from __future__ import annotations
 
-import os
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
-#: Bytes after which no cut is made: white space, and all parts of characters
-#: beyond ASCII, since some of those are white space too.
-NO_CUT_AFTER = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), *range(128, 256)])
+from tidewatch.llm.pre_tokens import PreTokenizer, string_buffers
+
+#: Bytes after which a space surely starts a new pre-token: all but white space and parts
+#: of characters beyond ASCII, since some of those are white space too.
+CUT_AFTER = ~np.isin(np.arange(256), [*range(9, 14), *range(28, 33), *range(128, 256)])
 SPACE = 32
-#: Bytes of pieces that are handed to the tokenizer as one text.
+#: Bytes of pre-tokens that are handed to the tokenizer as one text.
 JOINED_BYTES = 1 << 18
 
 
 class PieceTokenizer:
     def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already.
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.splitter = PreTokenizer(tokenizer_file)
+        self.tokenizer = self.splitter.tokenizer
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         added = self.tokenizer.get_added_tokens_decoder()
         self.n_bytes = np.zeros(max(*vocabulary.values(), *added) + 1, np.int64)
@@ -46,54 +45,42 @@ class PieceTokenizer:
         """Tokens per text and all ids in order, each text closed by ``end_id``."""
         if not len(texts):
             return np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        offsets, data = _buffers(texts.cast(pa.large_string()).fill_null(""))
-        cuts = np.flatnonzero((data[1:] == SPACE) & ~NO_CUT_AFTER[data[:-1]]) + 1
-        bounds = np.union1d(cuts, offsets)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
+        pieces, per_text = self.splitter.split(texts)
+        pieces = pieces.dictionary_encode()
         n_ids, ids = self._encode_pieces(pieces.dictionary)
         code = pieces.indices.to_numpy()
         n_here = n_ids[code]
         ends = np.cumsum(n_here)
         first = (np.cumsum(n_ids) - n_ids)[code]
         flat = ids[np.repeat(first - ends + n_here, n_here) + np.arange(n_here.sum())]
-        text_ends = np.r_[0, ends][np.searchsorted(bounds, offsets)]
+        text_ends = np.r_[0, ends][np.r_[0, np.cumsum(per_text)]]
         return np.diff(text_ends) + 1, np.insert(flat, text_ends[1:], end_id)
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids per piece, and all ids in the order of the pieces."""
-        offsets, data = _buffers(pieces)
+        offsets, data = string_buffers(pieces)
         starts, ends = offsets[:-1], offsets[1:]
         if not len(starts):
             return np.zeros(0, np.int64), np.zeros(0, np.uint32)
         # Pieces between two safe cuts can follow one another in one text.
-        whole = (data[starts] == SPACE) & ~NO_CUT_AFTER[data[ends - 1]]
-        joined, own = _buffers(pieces.filter(pa.array(whole)))
-        ids = []
+        whole = (data[starts] == SPACE) & CUT_AFTER[data[ends - 1]]
+        joined, own = string_buffers(pieces.filter(pa.array(whole)))
+        texts = []
         at = 0
         while at < len(joined) - 1:
             upto = max(at + 1, int(np.searchsorted(joined, joined[at] + JOINED_BYTES, "right")) - 1)
-            ids.append(self._encode_text(own[joined[at] : joined[upto]].tobytes().decode()))
+            texts.append(own[joined[at] : joined[upto]].tobytes().decode())
             at = upto
-        flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
+        flat = np.concatenate([*self._encode_texts(texts), np.zeros(0, np.uint32)])
         reached = np.r_[0, np.cumsum(self.n_bytes[flat])]
         n_ids = np.zeros(len(starts), np.int64)
         n_ids[whole] = np.diff(np.searchsorted(reached, joined))
-        rest = [self._encode_text(p) for p in pieces.filter(pa.array(~whole)).to_pylist()]
+        rest = self._encode_texts(pieces.filter(pa.array(~whole)).to_pylist())
         n_ids[~whole] = [len(r) for r in rest]
         out = np.empty(n_ids.sum(), np.uint32)
         of_whole = np.repeat(whole, n_ids)
         out[of_whole], out[~of_whole] = flat, np.concatenate([*rest, np.zeros(0, np.uint32)])
         return n_ids, out
 
-    def _encode_text(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-
-def _buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets from 0 and the bytes they refer to, of an array of large strings."""
-    if not len(strings):
-        return np.zeros(1, np.int64), np.zeros(0, np.uint8)
-    offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset : strings.offset + len(strings) + 1]
-    data = np.frombuffer(strings.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return offsets - offsets[0], data
+    def _encode_texts(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
