@@ -131,7 +131,7 @@ def _fill(rest: DataFrame) -> DataFrame:
     picks = filled.select("source_no", F.inline(F.concat("s.picks", one_more))).groupBy("source_no", "size").agg(F.sum("n").alias("n"))
     # Each part of a size's documents is cut first, so a very common size is never one task.
     part = F.pmod(F.xxhash64("row"), F.lit(64)).alias("part")
-    found = rest.join(picks, ["source_no", "size"]).select("source_no", "size", "row", "rank", "n", part)
+    found = rest.join(picks, ["source_no", "size"]).select("source_no", "size", "row", "rank", "n", part).repartition("source_no", "size", "part")
     for group in (["source_no", "size", "part"], ["source_no", "size"]):
         place = F.row_number().over(Window.partitionBy(*group).orderBy("rank", "row"))
         found = found.withColumn("place", place).where("place <= n").drop("place")
