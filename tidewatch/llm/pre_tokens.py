@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-UNKNOWN, LETTER, DIGIT, MARK, SPACE, WHITE = range(6)
-APOSTROPHE = ord("'")
+UNKNOWN, LETTER, DIGIT, MARK, APOSTROPHE, SPACE, WHITE = range(7)
+PRINTED = (LETTER, DIGIT, MARK, APOSTROPHE)
 
 
 def _byte_classes() -> np.ndarray:
@@ -27,6 +27,7 @@ def _byte_classes() -> np.ndarray:
     classes[ord("0") : ord("9") + 1] = DIGIT
     classes[ord("A") : ord("Z") + 1] = LETTER
     classes[ord("a") : ord("z") + 1] = LETTER
+    classes[ord("'")] = APOSTROPHE
     classes[ord(" ")] = SPACE
     classes[9:14] = WHITE
     # First bytes of the accented Latin letters, U+00C0 to U+017F.
@@ -34,11 +35,20 @@ def _byte_classes() -> np.ndarray:
     return classes
 
 
+def _pairs(*pairs: tuple[int, int]) -> np.ndarray:
+    """A table over two classes in one number, the first times eight."""
+    table = np.zeros(64, bool)
+    table[[8 * before + after for before, after in pairs]] = True
+    return table
+
+
 CLASSES = _byte_classes()
+#: No cut lies between these: "'s" and the like hold an apostrophe and letters.
+JOINED = {(c, c) for c in PRINTED} | {(MARK, APOSTROPHE), (APOSTROPHE, MARK), (APOSTROPHE, LETTER)}
 #: Whether a cut lies between a byte of one class and a byte of another.
-CUTS = np.zeros((6, 6), bool)
-for _before in (LETTER, DIGIT, MARK):
-    CUTS[_before, [c for c in (LETTER, DIGIT, MARK, SPACE, WHITE) if c != _before]] = True
+CUTS = _pairs(*[(b, a) for b in PRINTED for a in (*PRINTED, SPACE, WHITE) if (b, a) not in JOINED])
+#: A line break or tab and a printed character after it.
+AFTER_WHITE = _pairs(*[(WHITE, c) for c in PRINTED])
 
 
 class PreTokenizer:
@@ -76,19 +86,17 @@ class PreTokenizer:
     def _cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Whether a pre-token surely starts at each byte, whatever texts stand before and after."""
         classes = CLASSES[data]
-        lead = np.flatnonzero((data >= 0xC3) & (data <= 0xC5))
+        lead = np.flatnonzero(data - np.uint8(0xC3) < 3)
         lead = lead[lead + 1 < len(data)]
         classes[lead + 1] = LETTER
         # The multiplication and division signs lie among the accented letters.
         signs = lead[(data[lead] == 0xC3) & np.isin(data[lead + 1], [0x97, 0xB7])]
         classes[signs] = classes[signs + 1] = UNKNOWN
-        before, after = classes[:-1], classes[1:]
+        pairs = classes[:-1] * np.uint8(8) + classes[1:]
         cut = np.zeros(len(data), bool)
-        cut[1:] = CUTS[before, after]
-        # "'s" and the like hold an apostrophe and letters.
-        cut[1:] &= ~((data[:-1] == APOSTROPHE) & (after == LETTER))
+        cut[1:] = CUTS[pairs]
         # A single line break between printed characters stands alone. In longer gaps the last one may.
-        lone = (before[1:] == WHITE) & CUTS[before[:-1], WHITE] & np.isin(after[1:], (LETTER, DIGIT, MARK))
+        lone = cut[1:-1] & AFTER_WHITE[pairs[1:]]
         lone[starts[(starts > 0) & (starts < len(data) - 1)] - 1] = False
         cut[2:] |= lone
         text = None
