@@ -52,6 +52,8 @@ def test_day_first(spark):
 def test_iso_offset_dropped_not_applied(spark):
     assert _one(spark, parse_iso_wall_clock, "2025-04-08 15:45:00-03:00") == dt.datetime(2025, 4, 8, 15, 45)
     assert _one(spark, parse_iso_wall_clock, "2024-03-02 10:00") == dt.datetime(2024, 3, 2, 10, 0)
+    assert _one(spark, parse_iso_wall_clock, "2025-04-08 10") == dt.datetime(2025, 4, 8, 10, 0)
+    assert _one(spark, parse_iso_wall_clock, "2025-04-08 10:4") is None
     assert _one(spark, parse_iso_wall_clock, "not a time") is None
 
 
