@@ -9,6 +9,7 @@ import pytest
 
 from tidewatch.plans import tides
 from tidewatch.plans.corrections import correction_backtest, corrected_outlook
+from tidewatch.plans.flood_warnings import high_water_warnings
 from tidewatch.plans.scoring import forecast_errors, forecast_scorecard
 from tidewatch.plans.turns import tide_turn_timing
 
@@ -138,3 +139,24 @@ def test_skill_compares_forecasts_with_the_tide(scored):
     rows = tides.forecast_skill_over_tide(*scored).collect()
     assert sum(r.n for r in rows) == len(errors) and {r.lead_day for r in rows} == {0, 1, 2}
     assert tide and all(r.skill == pytest.approx(1 - (r.rmse / r.tide_rmse) ** 2) for r in rows)
+
+
+def test_high_waters_and_their_warnings(spark):
+    at = lambda h: T0 + hours(h)
+    levels = [(0, 1.0), (1, 2.5), (1, 1.0), (2, 3.0), (3, 1.0), (20, 2.1), (23, 2.2), (26.5, 2.3), (40, 2.6), (50, 1.0), (52, 1.0), (60, None), (70, 2.0)]
+    levels = [("A", at(h), v) for h, v in levels] + [("A", None, 5.0), (None, at(1), 5.0), ("unmapped", at(1), 5.0)]
+    # Hour, level and lead; a forecast may belong to two high waters, and one issued too late to none.
+    forecasts = [(5, 2.4, 6), (5, 2.2, 9), (1, 1.0, 20), (24, 2.0, 4), (43, 2.5, -1), (51, 2.5, 5), (51, 2.6, 2), (60, 3.0, 5), (70, 2.1, 0), (72, 2.1, 0), (90, None, 1)]
+    forecasts = [("P", None, v, at(h), at(h - lead)) for h, v, lead in forecasts] + [("P", None, 3.0, None, at(0)), (None, None, 3.0, at(1), at(0))]
+    names = spark.createDataFrame([("A", "P")], "station string, place string")
+    tables = spark.createDataFrame(levels, LEVELS), spark.createDataFrame(forecasts, FORECASTS)
+    found = sorted(((r.start_ts - T0).total_seconds() / 3600, (r.end_ts - T0).total_seconds() / 3600, r.outcome, r.peak, r.notice_hours) for r in high_water_warnings(*tables, names).collect())
+    assert found == [
+        (1, 2, "warned", 3.0, 5),
+        (20, 23, "missed", 2.2, None),
+        (26.5, 26.5, "missed", 2.3, None),
+        (40, 40, "unforecast", 2.6, None),
+        (51, 51, "false_alarm", None, 5),
+        (70, 70, "false_alarm", None, 0),
+    ]
+    assert high_water_warnings(tables[0].limit(0), tables[1], names).isEmpty()

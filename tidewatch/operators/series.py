@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT_BUCKET_HOURS
-from tidewatch.functions.times import micros_between, time_bucket
+from tidewatch.functions.times import hours_between, micros_between, time_bucket
 from tidewatch.operators.keys import safe_key_columns, safe_key_names
 
 
@@ -274,24 +274,23 @@ def runs_above(
     value_col: str,
     threshold: float,
     *,
+    most_hours: float | None = None,
     bucket_hours: int = DEFAULT_BUCKET_HOURS,
 ) -> DataFrame:
     """Maximal runs of consecutive readings strictly above ``threshold``.
 
-    A reading starts a run when it is above and its previous reading is not.
+    A reading starts a run when it is above and its previous reading is not, or
+    lies more than ``most_hours`` before it if that is given.
     Each above-threshold reading then belongs to the latest run start at or
     before it, found with the same bucketed carry; the runs are aggregated per
     (key, start) with partial aggregation.
     """
     nb = strict_neighbours(readings, key, time_col, value_col, bucket_hours=bucket_hours)
     above = F.col(value_col) > F.lit(threshold)
-    starts = nb.where(above).withColumn(
-        "_start",
-        F.when(
-            F.col("_prev").isNull() | (F.col("_prev.v") <= F.lit(threshold)),
-            F.struct(F.col(time_col).alias("t")),
-        ),
-    )
+    parted = F.col("_prev").isNull() | (F.col("_prev.v") <= F.lit(threshold))
+    if most_hours is not None:
+        parted |= hours_between(F.col("_prev.t"), F.col(time_col)) > F.lit(most_hours)
+    starts = nb.where(above).withColumn("_start", F.when(parted, F.struct(F.col(time_col).alias("t"))))
     owned = neighbour_points(
         starts.drop("_prev", "_next"),
         [key],

@@ -311,6 +311,48 @@ SELECT station, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings,
 FROM flagged WHERE above GROUP BY station, grp
 """
 
+HIGH_WATER_WARNINGS_SQL = """
+WITH readings AS (
+    SELECT station, ts, max(level) AS level FROM stored_levels JOIN station_map USING (station)
+    WHERE ts IS NOT NULL AND level IS NOT NULL GROUP BY station, ts
+),
+steps AS (
+    SELECT *, lag(ts) OVER w AS before_ts, lag(level) OVER w AS before_level
+    FROM readings WINDOW w AS (PARTITION BY station ORDER BY ts)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (before_ts IS NULL OR before_level <= 2.0 OR ts - before_ts > INTERVAL 3 HOURS)
+        OVER (PARTITION BY station ORDER BY ts) AS run
+    FROM steps WHERE level > 2.0
+),
+highs AS (
+    SELECT station, min(ts) AS start_ts, max(ts) AS end_ts, max(level) AS peak FROM numbered GROUP BY station, run
+),
+valid AS (
+    SELECT m.station, f.valid_ts, f.issued_ts, f.level > 2.0 AS warns
+    FROM stored_forecasts f JOIN station_map m USING (place)
+    WHERE f.level IS NOT NULL AND f.valid_ts >= f.issued_ts
+),
+waters AS (
+    SELECT h.station, CASE WHEN bool_or(v.warns) THEN 'warned' WHEN count(v.valid_ts) > 0 THEN 'missed' ELSE 'unforecast' END AS outcome,
+        h.start_ts, h.end_ts, h.peak, min(v.issued_ts) FILTER (v.warns) AS first_issued_ts
+    FROM highs h LEFT JOIN valid v ON v.station = h.station
+        AND v.valid_ts BETWEEN h.start_ts - INTERVAL 3 HOURS AND h.end_ts + INTERVAL 3 HOURS
+    GROUP BY h.station, h.start_ts, h.end_ts, h.peak
+),
+alarms AS (
+    SELECT v.station, 'false_alarm' AS outcome, v.valid_ts AS start_ts, v.valid_ts AS end_ts, NULL AS peak, min(v.issued_ts) AS first_issued_ts
+    FROM valid v WHERE v.warns
+        AND NOT EXISTS (SELECT 1 FROM highs h WHERE h.station = v.station
+            AND v.valid_ts BETWEEN h.start_ts - INTERVAL 3 HOURS AND h.end_ts + INTERVAL 3 HOURS)
+        AND EXISTS (SELECT 1 FROM readings r WHERE r.station = v.station AND r.ts BETWEEN v.valid_ts - INTERVAL 3 HOURS AND v.valid_ts)
+        AND EXISTS (SELECT 1 FROM readings r WHERE r.station = v.station AND r.ts BETWEEN v.valid_ts AND v.valid_ts + INTERVAL 3 HOURS)
+    GROUP BY v.station, v.valid_ts
+)
+SELECT *, date_diff('microsecond', first_issued_ts, start_ts) / 3600000000.0 AS notice_hours
+FROM (SELECT * FROM waters UNION ALL SELECT * FROM alarms)
+"""
+
 DEDUP_FIRST_OBSERVATIONS_SQL = """
 SELECT station, ts, level, seq, capture_hour FROM (
     SELECT *, row_number() OVER (PARTITION BY station, ts ORDER BY capture_hour, seq) AS rn
