@@ -63,6 +63,24 @@ in the Software without restriction, including without limitation the rights""",
     ),
 ]
 
+#: Notices that differ in a term or two from those of another family.
+ALIKE = [
+    ("agpl", "This program is licensed under the GNU Affero General Public License, version 3."),
+    ("agpl", "You may share it under the terms of the GNU Affero General Public License as published by the Free Software Foundation."),
+    ("lgpl", "The library is licensed under the GNU Lesser General Public License, version 3."),
+    ("cc-by", "Photos licensed under CC BY 3.0."),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+    ("cc-by-nd", "Texts licensed under CC BY-ND 4.0."),
+    ("cc-by-nc-sa", "Texts licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-nd", "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("isc", "Licensed under the ISC License."),
+    ("bsd", "Released under the BSD 2-Clause License."),
+    ("mit", "// SPDX-License-Identifier: MIT"),
+    ("gpl", "# SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("cc-by-sa", "SPDX-License-Identifier: CC-BY-SA-4.0"),
+]
+DENIED = ["This file is not licensed under the MIT License.", "The code isn't\nlicensed under the MIT License.", "It is no longer released under the MIT License."]
+
 
 @pytest.fixture(scope="module")
 def corpus(spark):
@@ -93,6 +111,13 @@ def test_wrapped_notices_are_found_once_each(spark, corpus):
     assert found == [(i, line, licence) for i, (licence, line, _) in enumerate(WRAPPED)] + [(n, 0, "mit"), (n, 1, "mit"), (n + 1, 0, "mit"), (n + 1, 2, "mit")]
 
 
+def test_like_families_are_told_apart_and_denials_are_no_notices(spark, corpus):
+    frame = spark.createDataFrame(list(enumerate([text for _, text in ALIKE] + DENIED)), "doc_id long, text string")
+    model = train_licence_model(spark.createDataFrame(corpus, "doc_id long, text string"))
+    found = sorted((r.doc_id, r.licence) for r in scan_licences(frame, model).collect())
+    assert found == [(i, licence) for i, (licence, _) in enumerate(ALIKE)]
+
+
 def test_trains_without_a_corpus(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     docs = spark.createDataFrame([(1, NOTICES["mit"]), (1, NOTICES["mit"])], "doc_id long, text string")

@@ -23,36 +23,75 @@ from tidewatch.llm.decontamination import plain_words
 from tidewatch.llm.text import let
 from tidewatch.sources.tables import ensure_checkpoint_dir, read_table
 
+#: Creative Commons licences by the terms they add up, in short and in full.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 #: Usual wording of licence notices by family.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License",
         "Apache License, Version 2.0",
+        "SPDX-License-Identifier: Apache-2.0",
     ),
     "mit": (
         "Released under the MIT License",
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "SPDX-License-Identifier: MIT",
+    ),
+    "isc": (
+        "Released under the ISC License",
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
     ),
     "bsd": (
+        "Released under the BSD 2-Clause License",
         "Released under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "SPDX-License-Identifier: BSD",
     ),
     "gpl": (
         "licensed under the GNU General Public License, version 3",
         "under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: GPL",
     ),
     "lgpl": (
         "licensed under the GNU Lesser General Public License, version 3",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: LGPL",
+    ),
+    "agpl": (
+        "licensed under the GNU Affero General Public License, version 3",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL",
+    ),
+    "mpl-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
     ),
-    "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "cc-by": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    "cc-by-sa": ("Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "cc-by-nc": ("Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+} | {
+    f"cc-{short.lower()}": (
+        f"Licensed under CC {short} 4.0",
+        f"licensed under a Creative Commons {full} 4.0 International License",
+        f"SPDX-License-Identifier: CC-{short}-4.0",
+    )
+    for short, full in CREATIVE_COMMONS.items()
 }
 FAMILIES = tuple(TEMPLATES)
+#: Wording that tells a family from those with nearly the same notices. A notice lacks none of its template's.
+TELLING = {"gpl": ("GNU General",), "lgpl": ("GNU Lesser General",), "agpl": ("GNU Affero General",)} | {
+    f"cc-{short.lower()}": (f"{short} 4", f"{full} 4") for short, full in CREATIVE_COMMONS.items()
+}
+#: Word pairs that deny a licence; ``t`` ends "isn't".
+DENIALS = [f"{no} {word}" for no in ("not", "never", "nor", "longer", "t") for word in ("licensed", "released", "covered", "under")]
 #: Ordinary sentences that use the words of licence notices.
 ORDINARY = (
     "He lost his driving licence for a year",
@@ -83,21 +122,30 @@ def template_pairs(template: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(tokens, tokens[1:])})
 
 
+def telling_pairs(family: str, template: str) -> list[str]:
+    """The template's word pairs that a notice of the family must hold."""
+    telling = {pair for wording in TELLING.get(family, ()) for pair in template_pairs(wording)}
+    return sorted(telling.intersection(template_pairs(template)))
+
+
 def sure_pairs() -> list[str]:
     """Word pairs of which every notice holds at least one.
 
     From each template come one more pair than a notice may lack, the longest first.
+    Pairs that change with the licence's version are not among them.
     """
     sure = set()
     for template in (t for templates in TEMPLATES.values() for t in templates):
         pairs = template_pairs(template)
         may_lack = sum(n / len(pairs) >= LEAST_RESEMBLANCE for n in range(len(pairs)))
-        sure |= set(sorted(pairs, key=lambda p: (-len(p), p))[: may_lack + 1])
+        lasting = [p for p in pairs if "international" not in p and not any(map(str.isdigit, p))]
+        sure |= set(sorted(lasting, key=lambda p: (-len(p), p))[: may_lack + 1])
     return sorted(sure)
 
 
 #: Words of the longest template. A notice has fewer between its first and its last line.
 LONGEST = max(len(template_words(t)) for templates in TEMPLATES.values() for t in templates)
+ALL_PAIRS = sorted({p for templates in TEMPLATES.values() for t in templates for p in template_pairs(t)})
 SURE_PAIRS = sure_pairs()
 #: Matches the lower-case text of every document with a notice.
 SURE_PATTERN = "(?<![a-z0-9])(?:" + "|".join(p.replace(" ", r"[^\p{L}\p{N}]+") for p in SURE_PAIRS) + ")"
@@ -115,11 +163,23 @@ def may_hold_notice(text: Column) -> Column:
     return F.exists(F.array(F.lower(text)), lambda t: some(t) & t.rlike(SURE_PATTERN))
 
 
+def as_newest_version(text: Column) -> Column:
+    """The text with older versions of Creative Commons licences named like version 4.0."""
+    older = r"(?i)(\b(?:by|sa|nd|nc|attribution|sharealike|noderivatives|noderivs|noncommercial)[^\p{L}\p{N}]+)[1-3]\.[05]\b"
+    return F.regexp_replace(F.regexp_replace(text, older, "$14.0"), r"(?i)\b0 unported\b", "0 International")
+
+
 def sample_paragraphs(docs: DataFrame, most: int, seed: int) -> DataFrame:
-    """``words`` of up to ``most`` lines that have any, drawn from all documents by hash."""
-    lines = docs.select(F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
-    drawn = lines.orderBy(F.xxhash64(F.lit(seed), "line")).limit(most)
-    return drawn.select(plain_words(F.col("line")).alias("words"))
+    """``words`` of up to ``most`` lines that have any, drawn from all documents by hash.
+
+    Only lines with a small hash are sorted. How small follows from the number of
+    documents, so as many lines reach the sort whatever the size of the corpus.
+    """
+    share = min(1.0, 4 * most / max(1, docs.count()))
+    largest = min(2**63 - 1, int(share * 2**64) - 2**63)
+    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("place", "line"))
+    lines = lines.withColumn("hash", F.xxhash64(F.lit(seed), "doc_id", "place", "line")).where((F.col("hash") <= largest) & F.col("line").rlike(r"[\p{L}\p{N}]"))
+    return lines.orderBy("hash").limit(most).select(plain_words(F.col("line")).alias("words"))
 
 
 def with_grams(rows: DataFrame) -> DataFrame:
@@ -127,13 +187,19 @@ def with_grams(rows: DataFrame) -> DataFrame:
 
 
 def resemblance(tokens: Column) -> Column:
-    """Per family, the largest share of a template's word pairs that the words hold."""
+    """Per family, the largest share of a template's word pairs that the words hold; 0 without the telling ones."""
 
     def shares(held: Column) -> Column:
-        share = lambda pairs: F.size(F.array_intersect(F.lit(pairs), held)) / F.lit(len(pairs))
-        return F.array(*(F.array_max(F.array(*(share(template_pairs(t)) for t in templates))) for templates in TEMPLATES.values()))
+        n_held = lambda pairs: F.size(F.array_intersect(F.lit(pairs), held))
+
+        def share(family: str, template: str) -> Column:
+            pairs, telling = template_pairs(template), telling_pairs(family, template)
+            found = n_held(pairs) / F.lit(len(pairs))
+            return F.when(n_held(telling) == len(telling), found).otherwise(0.0) if telling else found
+
+        return F.array(*(F.array_max(F.array(*(share(f, t) for t in templates))) for f, templates in TEMPLATES.items()))
 
-    return let(word_pairs(tokens), shares)
+    return let(F.array_intersect(F.lit(ALL_PAIRS), word_pairs(tokens)), shares)
 
 
 def last_lines(lines: Column) -> Column:
@@ -241,12 +307,16 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
     ``paragraph`` is the line on which the notice starts, counted from 0. ``docs`` has ``doc_id, text``;
     other columns are not used. Null and empty texts have no notices; repeated rows give repeated results.
+    Lines that deny a licence ("not licensed under ...") hold no notice.
     """
-    possible = docs.where(may_hold_notice(F.col("text"))).select("doc_id", F.transform(F.split("text", "\n"), plain_words).alias("lines"))
+    lines = F.transform(F.split(as_newest_version(F.col("text")), "\n"), plain_words)
+    possible = docs.where(may_hold_notice(F.col("text"))).select("doc_id", lines.alias("lines"))
     runs = possible.select("doc_id", "lines", F.explode(let(last_lines(F.col("lines")), possible_notices)).alias("run"))
     # Made by a generator, the words are computed once and not again in each later use.
     tokens = F.flatten(F.slice("lines", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1))
-    notices = runs.select("doc_id", "run", F.explode(F.array(tokens)).alias("words"))
+    word_before = F.slice(F.coalesce(F.get("lines", F.col("run.first") - 1), F.array().cast("array<string>")), F.lit(-1), F.lit(1))
+    notices = runs.select("doc_id", "run", word_before.alias("before"), F.explode(F.array(tokens)).alias("words"))
+    notices = notices.where(~F.arrays_overlap(word_pairs(F.concat("before", "words")), F.lit(DENIALS))).drop("before")
     confirmed = classified(notices, model).where((F.col("probability") > model.least_probability) & (F.col("family") == F.col("run.family")))
     licence = F.get(F.lit(list(FAMILIES)), F.col("family")).alias("licence")
     return confirmed.select("doc_id", F.col("run.first").alias("paragraph"), licence, "probability", F.get(resemblance(F.col("words")), F.col("family")).alias("resemblance"))
