@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from tidewatch.llm import simhash
@@ -63,6 +64,18 @@ def test_all_close_pairs_are_found_across_tiles(spark, monkeypatch):
     assert links == {frozenset((a, b)) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2}
 
 
+def test_large_tiles_are_compared_block_by_block(monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK", 3)
+    monkeypatch.setattr(simhash, "VISITORS", 2)
+    own, visitors = list(range(0, 64, 4)), list(range(1, 64, 5))
+    rows = [(0, 0, 0, p) for p in own] + [(0, 0, 1, p) for p in visitors]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int32(), pa.int64()))]
+    table = pa.RecordBatch.from_arrays(columns, names=["class", "tile", "visits", "fingerprint"])
+    batches = [table.slice(0, 7), table.slice(7, 12), table.slice(19)]
+    found = [(r["a"], r["b"]) for batch in simhash._compare_tiles(batches, 2) for r in batch.to_pylist()]
+    assert sorted(found) == [(a, b) for a in own for b in visitors if 0 < (a ^ b).bit_count() <= 2]
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (4, "x y z"), (None, None), (None, None)], "doc_id long, text string")
     assert sorted(keep_one_of_each_group(docs, 3, 2).collect(), key=str) == sorted([(4, "a b c d"), (4, "x y z"), (None, None)], key=str)

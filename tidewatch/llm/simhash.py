@@ -23,8 +23,11 @@ from tidewatch.llm.text import broadcast_if_small
 from tidewatch.sources.tables import ensure_checkpoint_dir, read_table
 
 PARTS = 4
-#: Fingerprints of one tile that are held while others are compared with them.
-TILE = 4096
+#: Fingerprints of one tile that are held while others are compared with them. Each visitor
+#: is copied to all tiles of a class: larger tiles mean fewer copies, but also longer tasks.
+TILE = 1 << 15
+#: Fingerprints of a tile and visitors that are compared at once.
+BLOCK, VISITORS = 4096, 256
 #: Up to this many documents to drop are joined by broadcast.
 BROADCAST_ROWS = 500_000
 SEED = 42
@@ -103,12 +106,12 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[p
                 same = tile == tuple(keys[lo, :2])
                 tile, home = tuple(keys[lo, :2]), np.concatenate([home, prints[lo:hi]]) if same else prints[lo:hi]
                 continue
-            for at in range(lo, hi, 256):
-                guests = prints[at : min(at + 256, hi)]
-                bits = np.bitwise_count(home[:, None] ^ guests[None, :])
+            for at, own in product(range(lo, hi, VISITORS), range(0, len(home), BLOCK)):
+                guests, hosts = prints[at : min(at + VISITORS, hi)], home[own : own + BLOCK]
+                bits = np.bitwise_count(hosts[:, None] ^ guests[None, :])
                 i, j = np.nonzero((bits <= radius) & (bits > 0))
                 if len(i):
-                    found.append((home[i], guests[j]))
+                    found.append((hosts[i], guests[j]))
         if found:
             a, b = (np.concatenate(side).view(np.int64) for side in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
