@@ -7,8 +7,10 @@ import time
 import pytest
 
 from tidewatch.functions.times import capture_hour_label, floor_hour
+from tidewatch.plans import capture
 from tidewatch.plans.capture import CapturePaths, StopRequested, capture_cycle
 from tidewatch.plans.ingest import ingest_observations
+from tidewatch.sources.html_tables import html_table_rows
 from tidewatch.sources.store import forecast_store, level_store
 
 PAGES = "page_id long, url string, captured_ts timestamp_ntz, http_status int, html string, error string"
@@ -78,3 +80,22 @@ def test_hours_do_not_depend_on_the_session(spark, other_zones):
     row = spark.range(1).selectExpr("timestamp_ntz '2025-03-09 02:30:15.5' as t")
     row = row.select(floor_hour(row["t"]).cast("string"), capture_hour_label(row["t"])).first()
     assert tuple(row) == ("2025-03-09 02:00:00", "2025-03-09_02")
+
+
+def test_writing_snapshots_tokenises_pages_once(spark, scratch, monkeypatch):
+    tokenised = spark.sparkContext.accumulator(0)
+
+    def counted(pages, **options):
+        def count(batches):
+            for batch in batches:
+                tokenised.add(batch.num_rows)
+                yield batch
+
+        rows = html_table_rows(pages, **options)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(capture, "html_table_rows", counted)
+    pages = spark.createDataFrame([observation_page(1, 5), observation_page(2, 6)], PAGES)
+    pages.write.parquet(f"{scratch}/capture_pages.parquet")
+    capture.run_write_level_snapshots(spark, scratch).collect()
+    assert tokenised.value == html_table_rows(pages, with_counts=True).count()
