@@ -10,6 +10,7 @@ from tidewatch.functions.times import capture_hour_label, floor_hour
 from tidewatch.plans import capture
 from tidewatch.plans.capture import CapturePaths, StopRequested, capture_cycle
 from tidewatch.plans.ingest import ingest_observations
+from tidewatch.plans.pages import accepted_rows
 from tidewatch.sources.html_tables import html_table_rows
 from tidewatch.sources.store import forecast_store, level_store
 
@@ -99,3 +100,19 @@ def test_writing_snapshots_tokenises_pages_once(spark, scratch, monkeypatch):
     pages.write.parquet(f"{scratch}/capture_pages.parquet")
     capture.run_write_level_snapshots(spark, scratch).collect()
     assert tokenised.value == html_table_rows(pages, with_counts=True).count()
+
+
+def test_readings_are_numbered_before_they_are_unpivoted(spark):
+    def page(page_id, stations):
+        _, url, captured, status, html, error = observation_page(page_id, 5 + page_id)
+        html = html.replace("</th></tr>", "</th><th>07/01/2025 02:45</th></tr>").replace("<td>1,5</td>", "<td>1,5</td><td>2</td>")
+        row = html[html.index("<tbody>") + 7 : html.index("</tbody>")]
+        return page_id, url, captured, status, html.replace(row, row * stations), error
+
+    pages = spark.createDataFrame([page(2, 3), page(1, 2)], PAGES)
+    rows = capture.observation_snapshot_rows(accepted_rows(pages, html_table_rows(pages, with_counts=True), "observation"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Window")
+    found = [tuple(r) for r in rows.orderBy("seq").select("seq", "page_id", "row_idx", "col_idx").collect()]
+    expected = [(page_id, i, j) for page_id, n in ((1, 2), (2, 3)) for i in range(n) for j in range(2)]
+    assert found == [(seq, *place) for seq, place in enumerate(expected)]
