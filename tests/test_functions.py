@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidewatch.functions import (
+    capture_hour_start,
     clean_text,
     hours_between,
     normalize_state,
@@ -77,3 +78,10 @@ def test_hours_between_keeps_fractions(spark):
         [(dt.datetime(2025, 1, 1, 10, 0), dt.datetime(2025, 1, 1, 9, 30))], "a timestamp_ntz, b timestamp_ntz"
     )
     assert df.select(hours_between(F.col("a"), F.col("b"))).first()[0] == -0.5
+
+
+def test_hour_labels_are_matched_once(spark):
+    cases = {"2025-01-05_02": dt.datetime(2025, 1, 5, 2), "2025-02-31_02": None, "2025-01-05_24": None, "2025-01-05 02": None, None: None}
+    for label, want in cases.items():
+        assert _one(spark, capture_hour_start, label) == want, label
+    assert "regexp_extract" not in str(capture_hour_start(F.col("x")))
