@@ -1,5 +1,6 @@
 import datetime as dt
 
+from tidewatch.operators.keys import dedup_first
 from tidewatch.plans.ingest import backfill_conflicts
 from tidewatch.plans.snapshots import forecast_key_violations, ingest_report
 from tidewatch.sources.snapshots import FORECAST_SNAPSHOT_SCHEMA, LEVEL_SNAPSHOT_SCHEMA
@@ -46,6 +47,14 @@ def test_report_deals_rows_by_key_before_sorting_them(spark, scratch):
     assert sorted(tuple(r) for r in report.collect()) == [("2025-01-05_02", 2, 1, 2, 1), ("2025-01-05_08", 0, 0, 1, 0)]
 
 
+def test_first_rows_are_sorted_in_even_parts(spark):
+    first = dedup_first(_forecasts(spark), ["place", "valid_ts", "issued_ts"], ["capture_hour", "seq"])
+    assert first.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert first.columns == _forecasts(spark).columns
+    expected = [(0, "A", None, 0.0, T0, T0, "2025-01-05_02"), (2, None, None, None, None, T0, "2025-01-05_08")]
+    assert sorted(tuple(r) for r in first.collect()) == expected
+
+
 def test_many_files_are_listed_in_a_task_per_core(spark):
     before = spark.conf.get(LISTING)
     with few_listing_tasks(spark):
