@@ -63,3 +63,27 @@ def test_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (1, "other")], "doc_id long, text string")
     assert sorted(r.n_removed for r in cut_repeated_passages(docs, 400).collect()) == [0, 500, 500, 500]
     assert cut_repeated_passages(docs.limit(0), 400).collect() == []
+
+
+def test_a_passage_in_many_surroundings_is_compared_in_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MOST_INDEXED", 3)
+    made, divide = spark.sparkContext.accumulator(0), repeated_passages._parts
+
+    def counted(length, width):
+        def run(batches):
+            for batch in divide(length, width)(batches):
+                made.add(len(batch))
+                yield batch
+
+        return run
+
+    monkeypatch.setattr(repeated_passages, "_parts", counted)
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = text(700)
+    texts = [text(300) + passage + text(300) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in cut_repeated_passages(docs, 400).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute_force(texts, 400)
+    # Two ends of the passage in each text, each in a run of up to 200 stretches.
+    assert 0 < made.value < 60 * 60
