@@ -1,9 +1,11 @@
 """Repeated passages against a count of all stretches."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewatch.llm import repeated_passages
@@ -87,3 +89,17 @@ def test_a_passage_in_many_surroundings_is_compared_in_few_parts(spark, monkeypa
     assert [rows[i] for i in range(len(texts))] == brute_force(texts, 400)
     # Two ends of the passage in each text, each in a run of up to 200 stretches.
     assert 0 < made.value < 60 * 60
+
+
+def test_memory_does_not_follow_the_size_of_a_batch():
+    text = np.random.default_rng(3).integers(97, 123, 20_000, np.uint8).tobytes()
+    n_rows = 1000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n_rows)), pa.array([0] * n_rows), pa.array([text] * n_rows)], names=["doc_id", "t", "data"])
+    tracemalloc.start()
+    try:
+        rows = sum(len(out) for out in repeated_passages._runs(400)([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows > n_rows
+    assert peak < 4 * n_rows * len(text)
